@@ -60,7 +60,7 @@ def ledger_build_job(spark: SparkSession, root: str) -> DataFrame:
     return ledger_table(spark, t, run_dir(spark, "ledger_build"), AS_OF).select(*LEDGER_OUT)
 
 
-def _split_runs(spark: SparkSession, root: str, job: str, as_of1=SPLIT, as_of2=AS_OF):
+def split_runs(spark: SparkSession, root: str, job: str, as_of1=SPLIT, as_of2=AS_OF):
     """(target, batch, work): ledger of rows loaded at or before the split, and of rows after it."""
     t = inputs(spark, root, ("wallet_txns", "txn_types", "accounts"))
     work = run_dir(spark, job)
@@ -75,26 +75,11 @@ def _split_runs(spark: SparkSession, root: str, job: str, as_of1=SPLIT, as_of2=A
 
 def keyed_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge the post-split ledger batch into the pre-split ledger by txn_key."""
-    target, batch, work = _split_runs(spark, root, "keyed_upsert")
+    target, batch, work = split_runs(spark, root, "keyed_upsert")
     merged = INC.upsert(target, batch, "txn_key")
     return materialize(merged, f"{work}/target_v2").select(*LEDGER_OUT)
 
 
-def schema_sync_job(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert a batch whose schema differs: the target is aligned to the batch's columns and types.
-
-    The old target lacks tis_transaction_type and carries legacy_flag; the
-    batch stores amount_amount as decimal(20,4).
-    """
-    target, batch, work = _split_runs(spark, root, "schema_sync")
-    old = target.drop("tis_transaction_type").withColumn("legacy_flag", F.lit(1))
-    old = materialize(old, f"{work}/target_old")
-    new_batch = batch.withColumn("amount_amount", F.col("amount_amount").cast("decimal(20,4)"))
-    merged = INC.upsert(old, new_batch, "txn_key")
-    written = materialize(merged, f"{work}/target_v2")
-    return written.select("txn_key", "amount_amount", "transaction_loaded_at", "tis_transaction_type", "inserted_at")
-
-
 def high_water_mark_job(spark: SparkSession, root: str) -> DataFrame:
     """Newest load time in a ledger built from rows loaded up to the split."""
     t = inputs(spark, root, ("wallet_txns", "txn_types", "accounts"))
