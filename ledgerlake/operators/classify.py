@@ -9,13 +9,13 @@ business vocabulary of the rules and are kept in natural order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import any_of, contains, contains_any, flag, ref_prefix, word_any
+from ledgerlake.functions.text import any_of, flag, ref_prefix
 from ledgerlake.operators.settings import DEFAULT_SETTINGS, HouseSettings
 
 # Types whose credits are money coming in.
@@ -138,72 +138,83 @@ INVOICE_CONTAINS = (" INV-", " Limit", "remittance", "remitance")
 FLAG_NAMES = tuple(r.name for r in KEYWORD_RULES)
 
 
-def _extra(name: str, settings: HouseSettings) -> Column:
-    d = _c(LOWER)
-    desc = _c("description")
-    cat = F.lower(_c("category"))
+def _lit(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _contains_sql(col: str, term: str) -> str:
+    return f"contains({col}, {_lit(term.lower())})"
+
+
+def _word_sql(col: str, term: str) -> str:
+    t = term.lower()
+    return (f"(contains({col}, {_lit(' ' + t + ' ')}) OR startswith({col}, {_lit(t + ' ')}) "
+            f"OR endswith({col}, {_lit(' ' + t)}))")
+
+
+def _any_sql(parts: list[str]) -> str:
+    return "(" + " OR ".join(parts) + ")" if parts else "false"
+
+
+def _extra_sql(name: str, settings: HouseSettings) -> str:
+    d, cat = LOWER, "lower(category)"
     if name == "category_tax":
-        return cat == "tax"
+        return f"{cat} = 'tax'"
     if name == "category_loan":
-        return cat == "loan"
+        return f"{cat} = 'loan'"
     if name == "category_rent":
-        return cat == "rent"
+        return f"{cat} = 'rent'"
     if name == "bounced":
-        return (_c("status_reason") == "NOT_SUFFICIENT_FUNDS") | (_c("new_balance_amount") < 0)
+        return "(status_reason = 'NOT_SUFFICIENT_FUNDS' OR new_balance_amount < 0)"
     if name == "fin_transfer":
-        not_invoice = ~(d.startswith("inv") & d.contains(" inv"))
-        return word_any(d, [settings.brand]) | (d.contains("iban") & not_invoice)
+        return (f"({_word_sql(d, settings.brand)} OR (contains({d}, 'iban') "
+                f"AND NOT (startswith({d}, 'inv') AND contains({d}, ' inv'))))")
     if name == "last_name":
-        return _c("last_name").isNotNull() & d.contains(F.lower(_c("last_name")))
+        return f"(last_name IS NOT NULL AND contains({d}, lower(last_name)))"
     if name == "first_data":
-        # 'first' followed anywhere later by 'data' (LIKE's % spans newlines).
-        return d.like("%first%data%")
+        # 'first' followed anywhere later by 'data' (LIKE's % spans line breaks).
+        return f"{d} LIKE '%first%data%'"
     if name == "fdms":
-        return desc.contains("FDMS") | d.startswith("fdms ")
+        return f"(contains(description, 'FDMS') OR startswith({d}, 'fdms '))"
     if name == "invoice":
-        text_hit = (
-            desc.isNotNull() & ~desc.contains("SUMUP")
-            & (word_any(d, INVOICE_WORDS) | d.startswith("inv- ") | contains_any(d, INVOICE_CONTAINS))
-        )
-        return F.coalesce(cat.contains("invoice"), F.lit(False)) | text_hit
+        text_hit = _any_sql([_word_sql(d, w) for w in INVOICE_WORDS] + [f"startswith({d}, 'inv- ')"]
+                            + [_contains_sql(d, t) for t in INVOICE_CONTAINS])
+        return (f"(coalesce(contains({cat}, 'invoice'), false) OR (description IS NOT NULL "
+                f"AND NOT contains(description, 'SUMUP') AND {text_hit}))")
     raise ValueError(f"unknown rule condition {name}")
 
 
-def _guard(kind: str) -> Column:
-    if kind == "none":
-        return F.lit(True)
-    if kind == "gate":
-        return gate()
-    if kind == "inbound":
-        return _c("direction") == "Inbound"
-    if kind == "outbound":
-        return _c("direction") == "Outbound"
-    if kind == "inbound_types":
-        return _c("type").isin(*INBOUND_TYPES)
-    raise ValueError(kind)
+_GUARDS = {
+    "none": "true",
+    "gate": f"(type NOT IN ({', '.join(_lit(t) for t in UNGATED_TYPES)}) AND amount_currency = 'GBP')",
+    "inbound": "direction = 'Inbound'",
+    "outbound": "direction = 'Outbound'",
+    "inbound_types": f"type IN ({', '.join(_lit(t) for t in INBOUND_TYPES)})",
+}
 
 
-def rule_flag(rule: KeywordRule, settings: HouseSettings = DEFAULT_SETTINGS) -> Column:
-    """The 0/1 column of one rule; needs ``direction``, the lowered text and lookups."""
-    text = _c(PREFIX_LOWER) if rule.on_prefix else _c(LOWER)
-    hits = []
-    if rule.words:
-        hits.append(word_any(text, rule.words))
-    if rule.contains:
-        hits.append(contains_any(text, rule.contains))
-    if rule.extra:
-        hits.append(_extra(rule.extra, settings))
-    body = any_of(hits) if hits else F.lit(False)
+def rule_sql(rule: KeywordRule, settings: HouseSettings = DEFAULT_SETTINGS) -> str:
+    """SQL text of one rule's 0/1 flag; reads ``direction``, the lowered text and lookups."""
+    text = PREFIX_LOWER if rule.on_prefix else LOWER
+    hits = ([_word_sql(text, w) for w in rule.words] + [_contains_sql(text, t) for t in rule.contains]
+            + ([_extra_sql(rule.extra, settings)] if rule.extra else []))
+    body = _any_sql(hits)
     if rule.vetoes:
-        body = ~contains_any(text, rule.vetoes) & body
-    cond = _guard(rule.guard) & body
+        body = f"(NOT {_any_sql([_contains_sql(text, t) for t in rule.vetoes])} AND {body})"
+    cond = f"({_GUARDS[rule.guard]} AND {body})"
     if rule.codes:
-        cond = _c("mcc").isin(*rule.codes) | cond
-    return flag(cond)
+        cond = f"(mcc IN ({', '.join(_lit(c) for c in rule.codes)}) OR {cond})"
+    return f"CASE WHEN {cond} THEN 1 ELSE 0 END"
+
+
+def rule_flag(rule: KeywordRule, settings: HouseSettings = DEFAULT_SETTINGS) -> Column:
+    """The 0/1 column of one rule, built JVM-side from its SQL text in one call."""
+    return F.expr(rule_sql(rule, settings))
 
 
 def keyword_flags(df: DataFrame, rules=KEYWORD_RULES, settings: HouseSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add ``direction`` (if absent) and one 0/1 column per rule, plus ``is_turnover``.
+    """Add ``direction`` (if absent) and one 0/1 column per rule.
 
     The description and its ``ref`` prefix are lower-cased once in an earlier
     projection; the flags follow in one ``withColumns``.

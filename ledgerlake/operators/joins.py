@@ -56,7 +56,10 @@ def _in_hot(cols: list[Column], hot: list[tuple]) -> Column:
         return F.lit(False)
     if len(cols) == 1:
         return cols[0].isin([h[0] for h in hot])
-    return reduce(or_, [reduce(and_, [c == F.lit(v) for c, v in zip(cols, h)]) for h in hot])
+    # One set-membership test on the key tuple (an InSet once optimised).
+    names = [f"k{i}" for i in range(len(cols))]
+    key = F.struct(*[c.alias(n) for c, n in zip(cols, names)])
+    return key.isin([F.struct(*[F.lit(v).alias(n) for v, n in zip(h, names)]) for h in hot])
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, keys: list[str] | dict[str, str], *,
@@ -75,26 +78,22 @@ def lookup_join(facts: DataFrame, dim: DataFrame, keys: list[str] | dict[str, st
     fact_keys = [F.col(f) for f, _ in pairs]
     row_hash = F.xxhash64(*[F.col(c) for c in spread], *fact_keys)
     any_null = reduce(or_, [k.isNull() for k in fact_keys])
-    salted_facts = facts.withColumn(
-        "_join_salt",
-        F.when(any_null, F.pmod(row_hash, F.lit(NULL_SPREAD)))
-        .when(_in_hot(fact_keys, hot), F.pmod(row_hash, F.lit(salts)))
-        .otherwise(F.lit(0)),
-    )
-
-    renamed = dim
-    for _, d in pairs:
-        renamed = renamed.withColumnRenamed(d, f"_dim_{d}")
-    dim_keys = [F.col(f"_dim_{d}") for _, d in pairs]
-    salted_dim = renamed.where(reduce(and_, [k.isNotNull() for k in dim_keys])).withColumn(
-        "_dim_salt",
-        F.explode(F.when(_in_hot(dim_keys, hot), F.sequence(F.lit(0), F.lit(salts - 1)))
-                  .otherwise(F.array(F.lit(0)))),
-    )
+    fact_salt = (F.when(any_null, F.pmod(row_hash, F.lit(NULL_SPREAD)))
+                 .when(_in_hot(fact_keys, hot), F.pmod(row_hash, F.lit(salts)))
+                 .otherwise(F.lit(0)))
+    salted_facts = facts.select("*", fact_salt.alias("_join_salt"))
+
+    dim_key_names = {d for _, d in pairs}
+    dim_values = [c for c in dim.columns if c not in dim_key_names]
+    dim_keys = [F.col(d) for _, d in pairs]
+    dim_salts = F.explode(F.when(_in_hot(dim_keys, hot), F.sequence(F.lit(0), F.lit(salts - 1)))
+                          .otherwise(F.array(F.lit(0))))
+    salted_dim = dim.where(reduce(and_, [k.isNotNull() for k in dim_keys])).select(
+        *[F.col(d).alias(f"_dim_{d}") for _, d in pairs], *dim_values, dim_salts.alias("_dim_salt"))
 
     on = [salted_facts[f] == salted_dim[f"_dim_{d}"] for f, d in pairs]
     on.append(salted_facts["_join_salt"] == salted_dim["_dim_salt"])
     if condition is not None:
         on.append(condition(lambda c: salted_facts[c], lambda c: salted_dim[c]))
     joined = salted_facts.join(salted_dim, reduce(and_, on), "left")
-    return joined.drop("_join_salt", "_dim_salt", *[f"_dim_{d}" for _, d in pairs])
+    return joined.select(*facts.columns, *dim_values)
