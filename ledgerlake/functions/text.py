@@ -1,8 +1,9 @@
 """Case-insensitive text predicates used by the keyword rules.
 
-All helpers take a column that is *already lower-cased* (``lowered``), so a
-row's description is lower-cased once and every one of the few hundred
-keyword tests is a plain substring search inside whole-stage codegen.
+The rule helpers produce SQL text over a column that is *already
+lower-cased*, so a row's description is lower-cased once and every one of the
+few hundred keyword tests is a plain substring search inside whole-stage
+codegen; a whole rule becomes one expression built on the JVM in one call.
 
 * ``contains`` x: x occurs anywhere.
 * ``word`` x: the text contains `` x ``, starts with ``x `` or ends with `` x``.
@@ -25,21 +26,26 @@ def any_of(conditions: list[Column]) -> Column:
     return reduce(or_, conditions)
 
 
-def contains(lowered: Column, term: str) -> Column:
-    return lowered.contains(term.lower())
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def word(lowered: Column, term: str) -> Column:
-    t = term.lower()
-    return lowered.contains(f" {t} ") | lowered.startswith(f"{t} ") | lowered.endswith(f" {t}")
+def contains_sql(lowered: str, term: str) -> str:
+    """SQL text: ``term`` occurs in the lower-cased column ``lowered``."""
+    return f"contains({lowered}, {sql_literal(term.lower())})"
 
 
-def contains_any(lowered: Column, terms) -> Column:
-    return any_of([contains(lowered, t) for t in terms])
+def word_sql(lowered: str, term: str) -> str:
+    """SQL text: ``term`` occurs as a space-delimited word of the lower-cased column."""
+    t = term.lower()
+    return (f"(contains({lowered}, {sql_literal(' ' + t + ' ')}) OR startswith({lowered}, {sql_literal(t + ' ')}) "
+            f"OR endswith({lowered}, {sql_literal(' ' + t)}))")
 
 
-def word_any(lowered: Column, terms) -> Column:
-    return any_of([word(lowered, t) for t in terms])
+def any_sql(parts: list[str]) -> str:
+    """SQL text: OR of the parts (false when there are none)."""
+    return "(" + " OR ".join(parts) + ")" if parts else "false"
 
 
 def strip_ws(c: Column) -> Column:

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import any_of, flag, ref_prefix
+from ledgerlake.functions.text import any_of, any_sql, contains_sql, flag, ref_prefix, sql_literal, word_sql
 from ledgerlake.operators.settings import DEFAULT_SETTINGS, HouseSettings
 
 # Types whose credits are money coming in.
@@ -138,25 +138,6 @@ INVOICE_CONTAINS = (" INV-", " Limit", "remittance", "remitance")
 FLAG_NAMES = tuple(r.name for r in KEYWORD_RULES)
 
 
-def _lit(text: str) -> str:
-    """A Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _contains_sql(col: str, term: str) -> str:
-    return f"contains({col}, {_lit(term.lower())})"
-
-
-def _word_sql(col: str, term: str) -> str:
-    t = term.lower()
-    return (f"(contains({col}, {_lit(' ' + t + ' ')}) OR startswith({col}, {_lit(t + ' ')}) "
-            f"OR endswith({col}, {_lit(' ' + t)}))")
-
-
-def _any_sql(parts: list[str]) -> str:
-    return "(" + " OR ".join(parts) + ")" if parts else "false"
-
-
 def _extra_sql(name: str, settings: HouseSettings) -> str:
     d, cat = LOWER, "lower(category)"
     if name == "category_tax":
@@ -168,7 +149,7 @@ def _extra_sql(name: str, settings: HouseSettings) -> str:
     if name == "bounced":
         return "(status_reason = 'NOT_SUFFICIENT_FUNDS' OR new_balance_amount < 0)"
     if name == "fin_transfer":
-        return (f"({_word_sql(d, settings.brand)} OR (contains({d}, 'iban') "
+        return (f"({word_sql(d, settings.brand)} OR (contains({d}, 'iban') "
                 f"AND NOT (startswith({d}, 'inv') AND contains({d}, ' inv'))))")
     if name == "last_name":
         return f"(last_name IS NOT NULL AND contains({d}, lower(last_name)))"
@@ -178,8 +159,8 @@ def _extra_sql(name: str, settings: HouseSettings) -> str:
     if name == "fdms":
         return f"(contains(description, 'FDMS') OR startswith({d}, 'fdms '))"
     if name == "invoice":
-        text_hit = _any_sql([_word_sql(d, w) for w in INVOICE_WORDS] + [f"startswith({d}, 'inv- ')"]
-                            + [_contains_sql(d, t) for t in INVOICE_CONTAINS])
+        text_hit = any_sql([word_sql(d, w) for w in INVOICE_WORDS] + [f"startswith({d}, 'inv- ')"]
+                            + [contains_sql(d, t) for t in INVOICE_CONTAINS])
         return (f"(coalesce(contains({cat}, 'invoice'), false) OR (description IS NOT NULL "
                 f"AND NOT contains(description, 'SUMUP') AND {text_hit}))")
     raise ValueError(f"unknown rule condition {name}")
@@ -187,24 +168,24 @@ def _extra_sql(name: str, settings: HouseSettings) -> str:
 
 _GUARDS = {
     "none": "true",
-    "gate": f"(type NOT IN ({', '.join(_lit(t) for t in UNGATED_TYPES)}) AND amount_currency = 'GBP')",
+    "gate": f"(type NOT IN ({', '.join(sql_literal(t) for t in UNGATED_TYPES)}) AND amount_currency = 'GBP')",
     "inbound": "direction = 'Inbound'",
     "outbound": "direction = 'Outbound'",
-    "inbound_types": f"type IN ({', '.join(_lit(t) for t in INBOUND_TYPES)})",
+    "inbound_types": f"type IN ({', '.join(sql_literal(t) for t in INBOUND_TYPES)})",
 }
 
 
 def rule_sql(rule: KeywordRule, settings: HouseSettings = DEFAULT_SETTINGS) -> str:
     """SQL text of one rule's 0/1 flag; reads ``direction``, the lowered text and lookups."""
     text = PREFIX_LOWER if rule.on_prefix else LOWER
-    hits = ([_word_sql(text, w) for w in rule.words] + [_contains_sql(text, t) for t in rule.contains]
+    hits = ([word_sql(text, w) for w in rule.words] + [contains_sql(text, t) for t in rule.contains]
             + ([_extra_sql(rule.extra, settings)] if rule.extra else []))
-    body = _any_sql(hits)
+    body = any_sql(hits)
     if rule.vetoes:
-        body = f"(NOT {_any_sql([_contains_sql(text, t) for t in rule.vetoes])} AND {body})"
+        body = f"(NOT {any_sql([contains_sql(text, t) for t in rule.vetoes])} AND {body})"
     cond = f"({_GUARDS[rule.guard]} AND {body})"
     if rule.codes:
-        cond = f"(mcc IN ({', '.join(_lit(c) for c in rule.codes)}) OR {cond})"
+        cond = f"(mcc IN ({', '.join(sql_literal(c) for c in rule.codes)}) OR {cond})"
     return f"CASE WHEN {cond} THEN 1 ELSE 0 END"
 
 
