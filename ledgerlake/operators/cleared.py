@@ -132,15 +132,14 @@ def attach_lookups(rows: DataFrame, history: DataFrame, lookups: dict[str, DataF
                    clearing_since=None, hot: HotKeys | None = None) -> DataFrame:
     """Left-join the seven lookups to cleared ledger rows.
 
-    The two company-keyed joins run back to back so the second reuses the
-    first one's partitioning; the card joins follow.
+    The two company-keyed joins share one salted shuffle of the facts; the
+    card joins follow.
     """
     hot = hot or HotKeys()
     out = LK.with_exchange(rows, lookups["exchange_rates"])
     out = LK.with_card_clearing(out, history, lookups["card_clearing"], since=clearing_since)
     out = LK.with_category(out, lookups["txn_categories"])
-    out = LK.with_plan(out, lookups["company_plans"], hot=hot.company)
-    out = LK.with_member(out, lookups["company_members"], hot=hot.company)
+    out = LK.with_plan_and_member(out, lookups["company_plans"], lookups["company_members"], hot=hot.company)
     out = LK.with_first_card_use(out, LK.first_card_use(history), hot=hot.account_card)
     out = LK.with_card_status(out, lookups["cards"], hot=hot.account_serial)
     return out

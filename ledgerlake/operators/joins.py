@@ -62,38 +62,60 @@ def _in_hot(cols: list[Column], hot: list[tuple]) -> Column:
     return key.isin([F.struct(*[F.lit(v).alias(n) for v, n in zip(h, names)]) for h in hot])
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, keys: list[str] | dict[str, str], *,
-                condition=None, hot: list[tuple] = (), salts: int = 64,
-                spread: list[str] = ("txn_key",)) -> DataFrame:
-    """``facts LEFT JOIN dim`` on equal keys (and an optional extra condition).
+SALT = "_join_salt"
 
-    ``keys`` maps fact columns to dim columns (a list when the names agree).
-    Dim key columns are dropped from the output, so the result has the fact
-    columns followed by the dim's other columns. ``condition`` is a function of
-    (facts-side column getter, dim-side column getter) giving an extra join
-    condition, such as a validity interval. NULL keys never match.
-    """
-    pairs = list(keys.items()) if isinstance(keys, dict) else [(k, k) for k in keys]
-    hot = list(hot)
-    fact_keys = [F.col(f) for f, _ in pairs]
+
+def _pairs(keys) -> list[tuple[str, str]]:
+    return list(keys.items()) if isinstance(keys, dict) else [(k, k) for k in keys]
+
+
+def salt_facts(facts: DataFrame, keys: list[str], hot: list[tuple] = (), salts: int = 64,
+               spread: list[str] = ("txn_key",)) -> DataFrame:
+    """Add the join salt for ``keys``: wide for NULL keys, ``salts`` ways for hot keys, else 0."""
+    fact_keys = [F.col(k) for k in keys]
     row_hash = F.xxhash64(*[F.col(c) for c in spread], *fact_keys)
     any_null = reduce(or_, [k.isNull() for k in fact_keys])
-    fact_salt = (F.when(any_null, F.pmod(row_hash, F.lit(NULL_SPREAD)))
-                 .when(_in_hot(fact_keys, hot), F.pmod(row_hash, F.lit(salts)))
-                 .otherwise(F.lit(0)))
-    salted_facts = facts.select("*", fact_salt.alias("_join_salt"))
+    salt = (F.when(any_null, F.pmod(row_hash, F.lit(NULL_SPREAD)))
+            .when(_in_hot(fact_keys, list(hot)), F.pmod(row_hash, F.lit(salts)))
+            .otherwise(F.lit(0).cast("bigint")))
+    return facts.select("*", salt.alias(SALT))
+
+
+def join_salted(salted_facts: DataFrame, dim: DataFrame, keys: list[str] | dict[str, str], *,
+                condition=None, hot: list[tuple] = (), salts: int = 64) -> DataFrame:
+    """Left-join ``dim`` to facts already salted on the same keys; the salt column is kept.
 
+    Consecutive joins on the same keys and salt reuse the facts' partitioning,
+    so the wide fact rows are shuffled once for all of them.
+    """
+    pairs = _pairs(keys)
     dim_key_names = {d for _, d in pairs}
     dim_values = [c for c in dim.columns if c not in dim_key_names]
     dim_keys = [F.col(d) for _, d in pairs]
-    dim_salts = F.explode(F.when(_in_hot(dim_keys, hot), F.sequence(F.lit(0), F.lit(salts - 1)))
-                          .otherwise(F.array(F.lit(0))))
+    dim_salts = F.explode(F.when(_in_hot(dim_keys, list(hot)), F.sequence(F.lit(0).cast("bigint"),
+                                                                           F.lit(salts - 1).cast("bigint")))
+                          .otherwise(F.array(F.lit(0).cast("bigint"))))
     salted_dim = dim.where(reduce(and_, [k.isNotNull() for k in dim_keys])).select(
         *[F.col(d).alias(f"_dim_{d}") for _, d in pairs], *dim_values, dim_salts.alias("_dim_salt"))
-
     on = [salted_facts[f] == salted_dim[f"_dim_{d}"] for f, d in pairs]
-    on.append(salted_facts["_join_salt"] == salted_dim["_dim_salt"])
+    on.append(salted_facts[SALT] == salted_dim["_dim_salt"])
     if condition is not None:
         on.append(condition(lambda c: salted_facts[c], lambda c: salted_dim[c]))
     joined = salted_facts.join(salted_dim, reduce(and_, on), "left")
-    return joined.select(*facts.columns, *dim_values)
+    return joined.select(*salted_facts.columns, *dim_values)
+
+
+def lookup_join(facts: DataFrame, dim: DataFrame, keys: list[str] | dict[str, str], *,
+                condition=None, hot: list[tuple] = (), salts: int = 64,
+                spread: list[str] = ("txn_key",)) -> DataFrame:
+    """``facts LEFT JOIN dim`` on equal keys (and an optional extra condition).
+
+    ``keys`` maps fact columns to dim columns (a list when the names agree).
+    Dim key columns are dropped from the output, so the result has the fact
+    columns followed by the dim's other columns. ``condition`` is a function of
+    (facts-side column getter, dim-side column getter) giving an extra join
+    condition, such as a validity interval. NULL keys never match.
+    """
+    pairs = _pairs(keys)
+    salted = salt_facts(facts, [f for f, _ in pairs], hot, salts, spread)
+    return join_salted(salted, dim, keys, condition=condition, hot=hot, salts=salts).drop(SALT)

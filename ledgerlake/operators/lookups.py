@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import lookup_join
+from ledgerlake.operators.joins import SALT, join_salted, lookup_join, salt_facts
 
 CARD_PURCHASE = "CARD_TRANSACTION"
 CLEARING_TYPES = ("CARD_TRANSACTION", "CARD_TRANSACTION_REFUND", "CARD_TRANSACTION_REFUND_REVERSAL")
@@ -67,22 +67,43 @@ def with_card_clearing(facts: DataFrame, history: DataFrame, clearing: DataFrame
     return lookup_join(facts, qualified, {"transaction_reference": "txn_id"})
 
 
+def _plan_dim(plans: DataFrame) -> DataFrame:
+    return plans.select("company_id", "plan_id", "plan_name",
+                        F.col("plan_start_at").alias("_plan_start"), F.col("plan_end_at").alias("_plan_end"))
+
+
+def _in_force(closed: bool):
+    def condition(fact, d):
+        t = fact("value_date_time")
+        start_ok = (t >= d("_plan_start")) if closed else (t > d("_plan_start"))
+        return start_ok & ((t < d("_plan_end")) | d("_plan_end").isNull())
+    return condition
+
+
+def _member_dim(members: DataFrame) -> DataFrame:
+    return members.select(
+        "company_id", "member_id",
+        F.when(F.col("member_id").isNotNull(), F.col("last_name")).alias("last_name"),
+    )
+
+
 def with_plan(facts: DataFrame, plans: DataFrame, hot: list[tuple] = (), closed: bool = False) -> DataFrame:
     """Plan in force at the value time: ``start < t`` and (``t < end`` or open end).
 
     Both bounds are strict unless ``closed`` is set, in which case the start is
     inclusive. Overlapping plans give one row each.
     """
-    dim = plans.select("company_id", "plan_id", "plan_name",
-                       F.col("plan_start_at").alias("_plan_start"), F.col("plan_end_at").alias("_plan_end"))
+    joined = lookup_join(facts, _plan_dim(plans), ["company_id"], condition=_in_force(closed), hot=hot)
+    return joined.drop("_plan_start", "_plan_end")
 
-    def in_force(fact, d):
-        t = fact("value_date_time")
-        start_ok = (t >= d("_plan_start")) if closed else (t > d("_plan_start"))
-        return start_ok & ((t < d("_plan_end")) | d("_plan_end").isNull())
 
-    joined = lookup_join(facts, dim, ["company_id"], condition=in_force, hot=hot)
-    return joined.drop("_plan_start", "_plan_end")
+def with_plan_and_member(facts: DataFrame, plans: DataFrame, members: DataFrame, hot: list[tuple] = (),
+                         closed: bool = False) -> DataFrame:
+    """:func:`with_plan` then :func:`with_member`, sharing one salted shuffle of the facts on company."""
+    salted = salt_facts(facts, ["company_id"], hot)
+    planned = join_salted(salted, _plan_dim(plans), ["company_id"], condition=_in_force(closed), hot=hot)
+    joined = join_salted(planned.drop("_plan_start", "_plan_end"), _member_dim(members), ["company_id"], hot=hot)
+    return joined.drop(SALT)
 
 
 def with_category(facts: DataFrame, categories: DataFrame) -> DataFrame:
@@ -93,11 +114,7 @@ def with_category(facts: DataFrame, categories: DataFrame) -> DataFrame:
 
 def with_member(facts: DataFrame, members: DataFrame, hot: list[tuple] = ()) -> DataFrame:
     """Surname of the member owning the company; only rows with a member id carry one."""
-    dim = members.select(
-        "company_id", "member_id",
-        F.when(F.col("member_id").isNotNull(), F.col("last_name")).alias("last_name"),
-    )
-    return lookup_join(facts, dim, ["company_id"], hot=hot)
+    return lookup_join(facts, _member_dim(members), ["company_id"], hot=hot)
 
 
 def first_card_use(history: DataFrame) -> DataFrame:
