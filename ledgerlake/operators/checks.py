@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.times import hours_between, ntz
 from ledgerlake.operators.incremental import lookback_start
 
 RESULT_COLUMNS = ["check_name", "table_name", "column_name", "observed", "status"]
@@ -66,9 +67,8 @@ def freshness(df: DataFrame, table: str, col: str, as_of, warn_hours: float = 24
 
     Exactly at a threshold the milder status applies; an empty table is 'error'.
     """
-    now = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
     newest = df.agg(F.max(col).alias("newest_synced_at"))
-    age = (F.unix_micros(now.cast("timestamp")) - F.unix_micros(F.col("newest_synced_at").cast("timestamp"))) / 3.6e9
+    age = hours_between(F.col("newest_synced_at"), ntz(as_of))
     return newest.select(
         F.lit(table).alias("table_name"), "newest_synced_at", age.cast("double").alias("age_hours"),
     ).withColumn("status", F.when(F.col("age_hours").isNull(), "error")

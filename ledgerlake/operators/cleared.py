@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.times import ntz
 from ledgerlake.operators import classify as C
 from ledgerlake.operators import lookups as LK
 from ledgerlake.operators.settings import DEFAULT_SETTINGS, HouseSettings
@@ -178,8 +179,7 @@ def build_cleared(rows: DataFrame, history: DataFrame, lookups: dict[str, DataFr
     """
     cleared = rows if already_cleared else LK.cleared_rows(rows, settings.issuer)
     enriched = attach_lookups(cleared, history, lookups, clearing_since=clearing_since, hot=hot)
-    inserted = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
-    classified = classify(enriched.withColumn("inserted_at", inserted.cast("timestamp_ntz")), settings)
+    classified = classify(enriched.withColumn("inserted_at", ntz(as_of)), settings)
     return classified.select(*cleared_projection())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.balance import with_cleared_balance
+from ledgerlake.functions.times import ntz
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.settings import DEFAULT_SETTINGS, HouseSettings
 
@@ -148,6 +149,5 @@ def build_ledger(raw: DataFrame, txn_types: DataFrame, accounts: DataFrame, as_o
     txns = latest_txns(raw) if latest else raw
     enriched = enrich_ledger(txns, txn_types, accounts, hot_accounts)
     described = enriched.withColumn("description", description(settings))
-    inserted = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
-    stamped = described.withColumn("inserted_at", inserted.cast("timestamp_ntz"))
+    stamped = described.withColumn("inserted_at", ntz(as_of))
     return with_cleared_balance(stamped).select(*LEDGER_COLUMNS)

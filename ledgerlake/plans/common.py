@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.times import ntz
 from ledgerlake.operators import lookups as LK
 from ledgerlake.operators.cleared import CLEARED_KEY, HotKeys, attach_lookups, build_cleared, classify
 from ledgerlake.operators.ledger import build_ledger
@@ -94,7 +95,7 @@ def enriched_cleared(spark: SparkSession, root: str, as_of=AS_OF, settings: Hous
     ledger = ledger_table(spark, t, work, as_of, settings=settings, hot=hot)
     rows = LK.cleared_rows(ledger, settings.issuer)
     enriched = attach_lookups(rows, ledger, t, hot=hot)
-    stamped = enriched.withColumn("inserted_at", F.lit(as_of).cast("timestamp_ntz"))
+    stamped = enriched.withColumn("inserted_at", ntz(as_of))
     return classify(stamped, settings).withColumn(CLEARED_KEY, F.col("txn_key").cast("string"))
 
 

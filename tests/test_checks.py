@@ -50,3 +50,20 @@ def test_volume_anomaly_flags_planted_spike(spark):
                                  "transaction_loaded_at timestamp_ntz")
     assert [r.is_anomaly for r in CK.volume_anomalies(flat, "transaction_loaded_at").orderBy("day").collect()][7:] \
         == [False, False]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.functions.times import ntz
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2025, 3, 29, 12),)], "synced_at timestamp_ntz")
+        row = CK.freshness(df, "t", "synced_at", dt.datetime(2025, 3, 31, 12)).first()
+        assert (row.age_hours, row.status) == (48.0, "warn")
+        assert df.select(ntz(dt.datetime(2025, 7, 1)).alias("x")).first().x == dt.datetime(2025, 7, 1)
+        assert df.select(ntz(F.col("synced_at")).alias("x")).first().x == dt.datetime(2025, 3, 29, 12)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
