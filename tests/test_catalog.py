@@ -122,6 +122,14 @@ def test_partition_type_rule(spark):
     assert got == ["DATE", "DATE", "TIMESTAMP", "TIMESTAMP", "TIMESTAMP"]
 
 
+def test_schema_documents_round_trip_through_json(spark, tmp_path):
+    docs = _docs(spark, [{"doc_id": "models/a.yml", "model": "m", "ordinal": 1, "name": "x", "tags": ["red"]}])
+    documents = CT.schema_documents(docs)
+    CT.write_schema_documents(documents, str(tmp_path / "docs"))
+    back = spark.read.schema(documents.drop("doc_id").schema).json(str(tmp_path / "docs" / "doc_id=models%2Fa.yml"))
+    assert back.first().models[0].columns[0].tags == ["red"]
+
+
 def test_schema_documents_nest_in_order(spark):
     docs = _docs(spark, [
         {"doc_id": "d", "model": "b", "ordinal": 2, "name": "y"},
