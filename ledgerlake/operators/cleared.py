@@ -129,21 +129,33 @@ class HotKeys:
     account_serial: list = ()
 
 
+# Raw-transaction attributes the lookups read; equal on every ledger row of one key.
+LOOKUP_KEYS = ["txn_key", "exchange_id", "transaction_reference", "transaction_id", "company_id",
+               "value_date_time", "account_id", "card_identification", "card_serial_no"]
+
+
 def attach_lookups(rows: DataFrame, history: DataFrame, lookups: dict[str, DataFrame],
                    clearing_since=None, hot: HotKeys | None = None) -> DataFrame:
     """Left-join the seven lookups to cleared ledger rows.
 
-    The two company-keyed joins share one salted shuffle of the facts; the
-    card joins follow.
+    The lookups only read raw-transaction attributes, which are the same on
+    every ledger row of a key (rows of one key differ only by balance element
+    and ledger lookups). So the joins run on one narrow row per key, and the
+    wide ledger rows are joined back once on the key: each wide row meets
+    every combination of its key's lookup matches, exactly as chained left
+    joins give, while the wide rows are shuffled once instead of once per
+    lookup key. The two company-keyed joins share one salted shuffle.
     """
     hot = hot or HotKeys()
-    out = LK.with_exchange(rows, lookups["exchange_rates"])
+    narrow = rows.select(*LOOKUP_KEYS).dropDuplicates(["txn_key"])
+    out = LK.with_exchange(narrow, lookups["exchange_rates"])
     out = LK.with_card_clearing(out, history, lookups["card_clearing"], since=clearing_since)
     out = LK.with_category(out, lookups["txn_categories"])
     out = LK.with_plan_and_member(out, lookups["company_plans"], lookups["company_members"], hot=hot.company)
     out = LK.with_first_card_use(out, LK.first_card_use(history), hot=hot.account_card)
     out = LK.with_card_status(out, lookups["cards"], hot=hot.account_serial)
-    return out
+    attached = out.drop(*LOOKUP_KEYS[1:])
+    return rows.join(attached, "txn_key", "left")
 
 
 def classify(df: DataFrame, settings: HouseSettings = DEFAULT_SETTINGS) -> DataFrame:
