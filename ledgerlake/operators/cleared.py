@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.times import ntz
 from ledgerlake.operators import classify as C
 from ledgerlake.operators import lookups as LK
+from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.settings import DEFAULT_SETTINGS, HouseSettings
 
 CLEARED_KEY = "cleared_transaction_id"
@@ -158,6 +159,44 @@ def attach_lookups(rows: DataFrame, history: DataFrame, lookups: dict[str, DataF
     return rows.join(attached, "txn_key", "left")
 
 
+def key_multiplicity(rows: DataFrame, history: DataFrame, lookups: dict[str, DataFrame],
+                     cleared: DataFrame) -> DataFrame:
+    """Why a cleared key has several rows: the number of matches each source contributes.
+
+    For every key of ``cleared`` with more than one row: its ledger rows
+    (balance elements times ledger lookup matches) and its matches in each
+    cleared lookup (rates, clearing records, plans in force, categories,
+    members, cards), each at least 1. Their product is the key's row count in
+    the cleared table. Lookups are counted per key first, then joined to one
+    narrow row per repeated key.
+    """
+    per_key = cleared.groupBy(CLEARED_KEY).count().where("count > 1").select(
+        F.col(CLEARED_KEY).cast("long").alias("txn_key"), F.col("count").alias("rows"))
+    ledger_rows = rows.groupBy("txn_key").agg(F.count(F.lit(1)).alias("ledger_rows"))
+    narrow = rows.select(*LOOKUP_KEYS).dropDuplicates(["txn_key"]).join(per_key.select("txn_key"), "txn_key",
+                                                                      "left_semi")
+    refs = LK.clearing_debits(history).select(F.col("transaction_reference").alias("txn_id"))
+    clearing = lookups["card_clearing"].join(refs, "txn_id", "left_semi")
+
+    def counted(dim: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return dim.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+    out = lookup_join(narrow, counted(lookups["exchange_rates"], ["id"], "rate_rows"), {"exchange_id": "id"})
+    out = lookup_join(out, counted(clearing, ["txn_id"], "clearing_rows"), {"transaction_reference": "txn_id"})
+    out = lookup_join(out, counted(lookups["txn_categories"], ["transaction_id"], "category_rows"),
+                         ["transaction_id"])
+    out = lookup_join(out, counted(lookups["company_members"], ["company_id"], "member_rows"), ["company_id"])
+    out = lookup_join(out, counted(lookups["cards"], ["account_id", "serial_number"], "card_rows"),
+                         {"account_id": "account_id", "card_serial_no": "serial_number"})
+    plans = LK.with_plan(narrow.select("txn_key", "company_id", "value_date_time"), lookups["company_plans"])
+    plan_rows = plans.groupBy("txn_key").agg(F.count("plan_id").alias("plan_rows"))
+    out = per_key.join(ledger_rows, "txn_key", "left").join(out, "txn_key", "left").join(plan_rows, "txn_key", "left")
+    counts = ["ledger_rows", "rate_rows", "clearing_rows", "plan_rows", "category_rows", "member_rows", "card_rows"]
+    return out.select(
+        F.col("txn_key").cast("string").alias(CLEARED_KEY), "rows",
+        *[F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(1)).cast("bigint").alias(c) for c in counts])
+
+
 def classify(df: DataFrame, settings: HouseSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Direction, amount, flags, category, revenue and cashback, in staged projections.
 

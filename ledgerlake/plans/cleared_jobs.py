@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import incremental as INC
 from ledgerlake.operators import lookups as LK
 from ledgerlake.operators.cleared import (CLEARED_KEY, PRESENTATION_COLUMNS, build_cleared,
-                                          build_presentation)
+                                          build_presentation, key_multiplicity)
 from ledgerlake.plans.common import (AS_OF, CLEARED_CLUSTER, SPLIT, cleared_table, enriched_cleared, hot_keys,
                                      inputs, ledger_table, materialize)
 from ledgerlake.session import run_dir
@@ -179,6 +179,13 @@ def company_monthly_turnover_job(spark: SparkSession, root: str) -> DataFrame:
         F.sum("amount").alias("turnover"), F.count(F.lit(1)).alias("n_rows"))
 
 
+def cleared_key_multiplicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cleared ids with several rows, and how many matches each source contributes to them."""
+    ledger, cleared, _ = cleared_table(spark, root, AS_OF, job="cleared_key_multiplicity")
+    t = inputs(spark, root)
+    return key_multiplicity(LK.cleared_rows(ledger), ledger, t, cleared)
+
+
 def card_activation_gap_job(spark: SparkSession, root: str) -> DataFrame:
     """Per card: first recorded purchase against recorded activation, in whole days."""
     _, cleared, _ = cleared_table(spark, root, AS_OF, job="card_activation_gap")

@@ -84,3 +84,19 @@ def test_hot_keys_of_raw_rows(spark):
     raw = raw_rows(spark, [{"account_id": 1 if i % 3 else i, "company_id": 9} for i in range(60)])
     hot = hot_keys(raw, share=0.2)
     assert (1,) in hot.account and (9,) in hot.company
+
+
+def test_key_multiplicity_explains_every_repeated_key(spark, data_dir):
+    from ledgerlake.plans.cleared_jobs import cleared_build_job, cleared_key_multiplicity_job
+
+    root = f"{data_dir}/odd"
+    report = cleared_key_multiplicity_job(spark, root).collect()
+    counts = ("ledger_rows", "rate_rows", "clearing_rows", "plan_rows", "category_rows", "member_rows", "card_rows")
+    for row in report:
+        product = 1
+        for c in counts:
+            product *= row[c]
+        assert product == row.rows, row
+    built = cleared_build_job(spark, root).groupBy("cleared_transaction_id").count().where("count > 1")
+    assert {r.cleared_transaction_id for r in built.collect()} == {r.cleared_transaction_id for r in report}
+    assert report
