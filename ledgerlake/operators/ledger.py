@@ -56,13 +56,19 @@ def enrich_ledger(txns: DataFrame, txn_types: DataFrame, accounts: DataFrame, ho
     """Add the upstream type label and the account's bank numbers.
 
     Left joins: a key listed twice in a lookup doubles the row, and a NULL or
-    unmatched key keeps one row with NULL lookup columns. Hot accounts are
-    salted (see :func:`ledgerlake.operators.joins.lookup_join`).
+    unmatched key keeps one row with NULL lookup columns. ``txns`` has one row
+    per ``txn_key`` (the latest version), so the lookups run on a narrow
+    (key, transaction id, account id) projection and the result is joined
+    back on the key; after the latest-version window the wide rows are
+    already partitioned by that key, so they are not shuffled again. Hot
+    accounts are salted (see :func:`ledgerlake.operators.joins.lookup_join`).
     """
     types = txn_types.select("transaction_id", "tis_transaction_type")
     accts = accounts.select("account_id", "account_number", "sort_code", "external_account_number")
-    typed = lookup_join(txns, types, ["transaction_id"])
-    return lookup_join(typed, accts, ["account_id"], hot=hot_accounts)
+    narrow = txns.select("txn_key", "transaction_id", "account_id")
+    typed = lookup_join(narrow, types, ["transaction_id"])
+    looked_up = lookup_join(typed, accts, ["account_id"], hot=hot_accounts)
+    return txns.join(looked_up.drop("transaction_id", "account_id"), "txn_key", "left")
 
 
 def description(settings: HouseSettings = DEFAULT_SETTINGS) -> Column:
