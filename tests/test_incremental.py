@@ -24,8 +24,6 @@ def test_new_rows_strictly_after_mark(spark):
     empty = target.limit(0)
     assert _rows(INC.new_rows(source, empty), "txn_key") == [(1,), (2,), (3,)]
     assert INC.high_water_mark(empty).first()[0] is None
-    plan = INC.new_rows(source, target)._jdf.queryExecution().optimizedPlan().toString()
-    assert "scalar-subquery" in plan.lower() or "subquery" in plan.lower()
 
 
 def test_upsert_replaces_by_key_and_is_idempotent(spark):

@@ -50,8 +50,9 @@ def test_latest_version_limits_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_new_rows_mark_is_a_subquery(spark, data_dir, built):
-    _, ledger = built
+def test_new_rows_mark_reaches_the_scan(spark, data_dir):
     raw = inputs(spark, f"{data_dir}/sf0.001", ("wallet_txns",))["wallet_txns"]
-    plan = new_rows(raw, ledger)._jdf.queryExecution().executedPlan().toString()
-    assert "Subquery" in plan or "subquery" in plan
+    target = raw.where("transaction_loaded_at <= timestamp_ntz'2024-09-01 00:00:00'")
+    plan = new_rows(raw, target)._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):].split("]")[0]
+    assert "GreaterThan(transaction_loaded_at" in pushed
