@@ -186,6 +186,15 @@ def cleared_key_multiplicity_job(spark: SparkSession, root: str) -> DataFrame:
     return key_multiplicity(LK.cleared_rows(ledger), ledger, t, cleared)
 
 
+def card_interchange_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Card purchase revenue per month, split by whether a clearing record priced it or the default rate did."""
+    rows = enriched_cleared(spark, root, AS_OF, job="card_interchange_coverage")
+    purchases = rows.where((F.col("type") == "CARD_TRANSACTION") & (F.col("credit_debit_indicator") == "DEBIT"))
+    priced_by = F.when(F.col("amt_interchange_val").isNotNull(), "clearing").otherwise("default_rate")
+    return purchases.groupBy(_month("booking_date_time"), priced_by.alias("priced_by")).agg(
+        F.count(F.lit(1)).alias("n_card_purchases"), F.sum("revenue").cast("decimal(38,6)").alias("revenue"))
+
+
 def card_activation_gap_job(spark: SparkSession, root: str) -> DataFrame:
     """Per card: first recorded purchase against recorded activation, in whole days."""
     _, cleared, _ = cleared_table(spark, root, AS_OF, job="card_activation_gap")
