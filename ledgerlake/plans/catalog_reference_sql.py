@@ -179,7 +179,8 @@ MERGE_CTE = f"""
 model_docs AS (SELECT d.* FROM column_docs d WHERE (d.doc_id, d.model) IN (SELECT doc_id, model FROM ok_models)),
 existing AS (
   SELECT *, lower(name) AS lname,
-         row_number() OVER (PARTITION BY doc_id, model, lower(name) ORDER BY ordinal DESC NULLS LAST) = 1 AS is_match
+         row_number() OVER (PARTITION BY doc_id, model, lower(name) ORDER BY ordinal DESC NULLS LAST, name,
+                            description NULLS LAST) = 1 AS is_match
   FROM model_docs WHERE name IS NOT NULL
 ),
 h AS (SELECT o.doc_id, o.model, lower(c.column_name) AS lname, c.column_name, c.ordinal, c.comment, c.policy_tag,
@@ -253,7 +254,8 @@ CATALOG_REFERENCE_SQL: dict[str, str] = {
                          "l.doc_id IS NULL AS is_new FROM tables t LEFT JOIN listed l ON l.table_name = t.table_name"),
     "column_docs_dedupe": (f"SELECT {_DOC_COLS} FROM column_docs WHERE name IS NOT NULL "
                            "QUALIFY row_number() OVER (PARTITION BY doc_id, model, lower(name) "
-                           "ORDER BY ordinal NULLS LAST, description NULLS LAST) = 1\n"
+                           "ORDER BY ordinal NULLS LAST, name, description NULLS LAST, policy_tag NULLS LAST, "
+                           "other_meta NULLS LAST) = 1\n"
                            f"UNION ALL SELECT {_DOC_COLS} FROM column_docs WHERE name IS NULL"),
     "schema_documents": ("WITH per_model AS (SELECT doc_id, model, list(struct_pack(name := name, "
                          "description := description, tags := tags, policy_tag := policy_tag) "
