@@ -139,3 +139,17 @@ def test_schema_documents_nest_in_order(spark):
     doc = CT.schema_documents(docs).first()
     assert doc.version == 2
     assert [(m.name, [c.name for c in m.columns]) for m in doc.models] == [("a", []), ("b", ["x", "y"])]
+
+
+def test_doc_sync_is_idempotent(spark, data_dir):
+    from ledgerlake.sources import load
+
+    root = f"{data_dir}/odd"
+    docs, sheet = load(spark, root, "column_docs"), load(spark, root, "table_sheet")
+    once, _, counts = CT.sync_docs(docs, sheet)
+    assert sum(r.added + r.updated for r in counts.collect()) > 0
+    again, _, counts2 = CT.sync_docs(spark.createDataFrame(once.drop("change").collect(), COLUMN_DOCS), sheet)
+    assert sum(r.added + r.updated for r in counts2.collect()) == 0
+    key = ["doc_id", "model", "ordinal", "name", "description", "policy_tag", "other_meta"]
+    assert sorted(map(tuple, again.select(*key).collect()), key=repr) == \
+        sorted(map(tuple, once.select(*key).collect()), key=repr)

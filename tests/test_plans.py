@@ -56,3 +56,25 @@ def test_new_rows_mark_reaches_the_scan(spark, data_dir):
     plan = new_rows(raw, target)._jdf.queryExecution().executedPlan().toString()
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "GreaterThan(transaction_loaded_at" in pushed
+
+
+def test_layout_write_partitions_by_day_and_sorts_files(spark, built, tmp_path):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from ledgerlake.sources.sinks import write_layout
+    from pyspark.sql import functions as F
+
+    t, ledger = built
+    cleared = build_cleared(ledger, ledger, t, AS_OF).withColumn("transaction_date", F.to_date("transaction_at"))
+    path = str(tmp_path / "laid")
+    write_layout(cleared, path, "transaction_date", ["transaction_at", "scheme_code", "transaction_type", "account_id"])
+    folders = [os.path.basename(p) for p in glob.glob(f"{path}/transaction_date=*")]
+    assert folders and all(f.startswith("transaction_date=") for f in folders)
+    for f in glob.glob(f"{path}/transaction_date=*/*.parquet"):
+        times = pq.read_table(f, columns=["transaction_at"]).column(0).to_pylist()
+        present = [x for x in times if x is not None]
+        assert present == sorted(present)
+    assert spark.read.parquet(path).count() == cleared.count()
