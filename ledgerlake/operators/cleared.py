@@ -135,8 +135,9 @@ LOOKUP_KEYS = ["txn_key", "exchange_id", "transaction_reference", "transaction_i
                "value_date_time", "account_id", "card_identification", "card_serial_no"]
 
 
-def attach_lookups(rows: DataFrame, history: DataFrame, lookups: dict[str, DataFrame],
-                   clearing_since=None, hot: HotKeys | None = None) -> DataFrame:
+def attach_lookups(rows: DataFrame, history: DataFrame | None, lookups: dict[str, DataFrame],
+                   clearing_since=None, hot: HotKeys | None = None, first_use: DataFrame | None = None,
+                   refs: DataFrame | None = None) -> DataFrame:
     """Left-join the seven lookups to cleared ledger rows.
 
     The lookups only read raw-transaction attributes, which are the same on
@@ -146,14 +147,17 @@ def attach_lookups(rows: DataFrame, history: DataFrame, lookups: dict[str, DataF
     every combination of its key's lookup matches, exactly as chained left
     joins give, while the wide rows are shuffled once instead of once per
     lookup key. The two company-keyed joins share one salted shuffle.
+    ``first_use`` and ``refs`` may be given as maintained state instead of
+    being derived from ``history``.
     """
     hot = hot or HotKeys()
     narrow = rows.select(*LOOKUP_KEYS).dropDuplicates(["txn_key"])
     out = LK.with_exchange(narrow, lookups["exchange_rates"])
-    out = LK.with_card_clearing(out, history, lookups["card_clearing"], since=clearing_since)
+    out = LK.with_card_clearing(out, history, lookups["card_clearing"], since=clearing_since, refs=refs)
     out = LK.with_category(out, lookups["txn_categories"])
     out = LK.with_plan_and_member(out, lookups["company_plans"], lookups["company_members"], hot=hot.company)
-    out = LK.with_first_card_use(out, LK.first_card_use(history), hot=hot.account_card)
+    first_use = LK.first_card_use(history) if first_use is None else first_use
+    out = LK.with_first_card_use(out, first_use, hot=hot.account_card)
     out = LK.with_card_status(out, lookups["cards"], hot=hot.account_serial)
     attached = out.drop(*LOOKUP_KEYS[1:])
     return rows.join(attached, "txn_key", "left")
@@ -219,9 +223,10 @@ def classify(df: DataFrame, settings: HouseSettings = DEFAULT_SETTINGS) -> DataF
     })
 
 
-def build_cleared(rows: DataFrame, history: DataFrame, lookups: dict[str, DataFrame], as_of,
+def build_cleared(rows: DataFrame, history: DataFrame | None, lookups: dict[str, DataFrame], as_of,
                   settings: HouseSettings = DEFAULT_SETTINGS, clearing_since=None,
-                  hot: HotKeys | None = None, already_cleared: bool = False) -> DataFrame:
+                  hot: HotKeys | None = None, already_cleared: bool = False,
+                  first_use: DataFrame | None = None, refs: DataFrame | None = None) -> DataFrame:
     """The cleared table for ledger ``rows``: filter, attach lookups, classify, project.
 
     ``history`` is the full ledger used by first card use and clearing
@@ -229,7 +234,8 @@ def build_cleared(rows: DataFrame, history: DataFrame, lookups: dict[str, DataFr
     clearing debits. ``as_of`` is the insert time.
     """
     cleared = rows if already_cleared else LK.cleared_rows(rows, settings.issuer)
-    enriched = attach_lookups(cleared, history, lookups, clearing_since=clearing_since, hot=hot)
+    enriched = attach_lookups(cleared, history, lookups, clearing_since=clearing_since, hot=hot,
+                              first_use=first_use, refs=refs)
     classified = classify(enriched.withColumn("inserted_at", ntz(as_of)), settings)
     return classified.select(*cleared_projection())
 

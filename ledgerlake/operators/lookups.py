@@ -49,15 +49,22 @@ def clearing_debits(history: DataFrame, since=None) -> DataFrame:
     return rows
 
 
-def with_card_clearing(facts: DataFrame, history: DataFrame, clearing: DataFrame, since=None) -> DataFrame:
+def clearing_refs(history: DataFrame, since=None) -> DataFrame:
+    """Distinct references (as ``txn_id``) of positive card debits: the clearing-eligible set."""
+    return (clearing_debits(history, since).select(F.col("transaction_reference").alias("txn_id"))
+            .where(F.col("txn_id").isNotNull()).distinct())
+
+
+def with_card_clearing(facts: DataFrame, history: DataFrame | None, clearing: DataFrame, since=None,
+                       refs: DataFrame | None = None) -> DataFrame:
     """Clearing data for rows whose reference was cleared as a positive card debit.
 
     A reference qualifies when some history row is such a debit; each cleared
     record of a qualifying reference gives one output row, however many debits
     share the reference (a semi-join, so repeated debits do not multiply rows).
+    ``refs`` may give the eligible references directly (a maintained set).
     """
-    refs = clearing_debits(history, since).select(F.col("transaction_reference").alias("txn_id")).where(
-        F.col("txn_id").isNotNull())
+    refs = clearing_refs(history, since) if refs is None else refs
     qualified = clearing.join(refs, "txn_id", "left_semi").select(
         "txn_id", "wallet_service_provider", "amt_interchange_val",
         F.col("mer_cntry").alias("merchant_country"),
