@@ -14,8 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ntz(value) -> Column:
-    """A TIMESTAMP_NTZ column for a Column, ``datetime`` or ``'YYYY-MM-DD HH:MM:SS'`` text."""
+def ntz(value=None) -> Column:
+    """A TIMESTAMP_NTZ column for a Column, ``datetime`` or ``'YYYY-MM-DD HH:MM:SS'`` text.
+
+    ``None`` is the query's current local time (the run time of a scheduled build).
+    """
+    if value is None:
+        return F.localtimestamp()
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     if isinstance(value, dt.datetime):

@@ -223,7 +223,7 @@ def classify(df: DataFrame, settings: HouseSettings = DEFAULT_SETTINGS) -> DataF
     })
 
 
-def build_cleared(rows: DataFrame, history: DataFrame | None, lookups: dict[str, DataFrame], as_of,
+def build_cleared(rows: DataFrame, history: DataFrame | None, lookups: dict[str, DataFrame], as_of=None,
                   settings: HouseSettings = DEFAULT_SETTINGS, clearing_since=None,
                   hot: HotKeys | None = None, already_cleared: bool = False,
                   first_use: DataFrame | None = None, refs: DataFrame | None = None) -> DataFrame:

@@ -145,11 +145,12 @@ def description(settings: HouseSettings = DEFAULT_SETTINGS) -> Column:
     return expr
 
 
-def build_ledger(raw: DataFrame, txn_types: DataFrame, accounts: DataFrame, as_of,
+def build_ledger(raw: DataFrame, txn_types: DataFrame, accounts: DataFrame, as_of=None,
                  settings: HouseSettings = DEFAULT_SETTINGS, latest: bool = True, hot_accounts=()) -> DataFrame:
     """Ledger rows: latest version per key, enriched, described and balanced.
 
-    ``as_of`` (a timestamp Column or value) is the run's insert time. With
+    ``as_of`` (a timestamp Column or value) is the run's insert time; by
+    default the query's current local time. With
     ``latest=False`` the input is taken as already reduced to one version per key.
     """
     txns = latest_txns(raw) if latest else raw

@@ -107,3 +107,12 @@ def test_build_ledger_columns_and_balance_rows(spark):
     got = sorted((r.txn_key, r.new_balance_amount) for r in ledger.collect())
     assert got == [(1, Decimal("0.01")), (1, Decimal("0.02")), (2, 0)]
     assert {r.inserted_at for r in ledger.collect()} == {dt.datetime(2025, 7, 1)}
+
+
+def test_insert_time_defaults_to_now(spark):
+    raw = raw_rows(spark, [{"txn_key": 1}])
+    types = spark.createDataFrame([], "transaction_id long, tis_transaction_type string")
+    accounts = spark.createDataFrame([], "account_id long, account_number string, sort_code string, "
+                                         "external_account_number string")
+    stamped = build_ledger(raw, types, accounts).first().inserted_at
+    assert stamped.year >= 2025
