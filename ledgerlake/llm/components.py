@@ -1,0 +1,40 @@
+"""Connected components of a graph held as a DataFrame of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.llm.tables import written
+
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Columns ``node`` and ``component`` (its smallest reachable node) for every linked node.
+
+    Alternates two steps until nothing changes: each node hands its larger
+    neighbours, then its smaller ones, to the smallest node it knows. Paths
+    shorten by half or so per turn and the links never grow in number. Minima
+    are aggregated before the shuffle and joined back, so a node with very many
+    links is never gathered in one place. Null and self links are ignored.
+    """
+    edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct())
+    edges, before = written(edges, "components"), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
+        edges = (both.where("v > u").join(least, "u").where("v <> m")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        edges = written(edges.join(least, "u").select(F.explode(F.array(
+            F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+            .select("e.u", "e.v").where("u <> v").distinct(), "components")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            return _stars(edges)
+        before = now
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct())
