@@ -93,18 +93,21 @@ def blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iter
 
 
 class Words:
-    """Words of a block: start and end byte, hash, and ``bounds``: each text's first word, and the end."""
+    """Words of a block: start and end byte, hash, and ``bounds``: each text's first word, and the end.
 
-    def __init__(self, block: Block, values: np.ndarray = BYTE_VALUES):
+    ``kept`` can mark the bytes that belong to words, where other rules than the usual hold.
+    """
+
+    def __init__(self, block: Block, kept: np.ndarray | None = None):
         data, offsets = block.data, block.offsets
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = ~SPACE[data]
+        inside[1:-1] = ~SPACE[data] if kept is None else kept
         first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         cuts = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
         first[cuts] = inside[1:-1][cuts]
         last[cuts - 1] = inside[1:-1][cuts - 1]
         self.start, self.end = np.flatnonzero(first), np.flatnonzero(last) + 1
-        self.hash = span_hashes(prefix_hashes(data, values), self.start, self.end) if len(data) else np.zeros(0, np.uint64)
+        self.hash = span_hashes(prefix_hashes(data, BYTE_VALUES), self.start, self.end) if len(data) else np.zeros(0, np.uint64)
         self.bounds = np.searchsorted(self.start, offsets)
 
 
