@@ -46,11 +46,11 @@ def template_vectors(templates: dict[str, list[str]] = TEMPLATES) -> tuple[list[
 
 
 def key_terms(rows: list[tuple[str, str, float]], similarity: float) -> list[str]:
-    """Terms of which a text has to hold one to be as similar as that to any template."""
+    """Terms of which a text has to hold one to be as similar as that to any template: long words, which other texts rarely have."""
     keys = set()
     for name in {r[0] for r in rows}:
         left = 1.0
-        for _, term, weight in sorted((r for r in rows if r[0] == name), key=lambda r: (-r[2], r[1])):
+        for _, term, weight in sorted((r for r in rows if r[0] == name), key=lambda r: (-len(r[1]), r[1])):
             if math.sqrt(max(left, 0)) < similarity:
                 break
             keys.add(term)

@@ -90,7 +90,7 @@ def repeated_starts(data: np.ndarray, length: int = MIN_BYTES) -> np.ndarray:
         key = (key << np.uint64(8)) | padded[k : n + k]
     depth = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranked = key[order]
         group = np.r_[0, np.cumsum(ranked[1:] != ranked[:-1])]
         rank = np.empty(n, np.int64)
