@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import strip_ws
 
-_WORD_TOKEN = r"[a-z0-9_]+"
+# Identifiers of any script.
+_WORD = r"\p{L}\p{N}_"
+_WORD_TOKEN = rf"[{_WORD}]+"
 
 
 def _split_list(cell: Column) -> Column:
@@ -67,7 +69,7 @@ def match_layout_rules(sql_texts: DataFrame, rules: DataFrame) -> DataFrame:
     required = rules.select("row_no", F.concat("partition", "cluster").alias("required")).where(
         F.size("required") > 0)
     need = required.select("row_no", F.explode(F.array_distinct(F.transform("required", lambda c: F.lower(c))))
-                           .alias("col")).withColumn("is_word", F.col("col").rlike(r"^[a-z0-9_]+$"))
+                           .alias("col")).withColumn("is_word", F.col("col").rlike(rf"^[{_WORD}]+$"))
     # A column's anchor token: itself when it is a word, else its longest word part.
     parts = F.regexp_extract_all(F.col("col"), F.lit(_WORD_TOKEN), 0)
     need = need.withColumn("anchor", F.when(F.col("is_word"), F.col("col")).otherwise(
@@ -84,7 +86,7 @@ def match_layout_rules(sql_texts: DataFrame, rules: DataFrame) -> DataFrame:
     checks = candidates.join(need, "row_no")
     word_hits = checks.where("is_word").join(tokens.withColumnRenamed("token", "col"), ["path", "col"], "left_semi")
     texts = sql_texts.select("path", F.lower(F.col("sql")).alias("_text"))
-    pattern = F.concat(F.lit("(?<![A-Za-z0-9_])\\Q"), F.col("col"), F.lit("\\E(?![A-Za-z0-9_])"))
+    pattern = F.concat(F.lit(rf"(?<![{_WORD}])\Q"), F.col("col"), F.lit(rf"\E(?![{_WORD}])"))
     other_hits = (checks.where(~F.col("is_word")).join(texts, "path").withColumn("_pattern", pattern)
                   .where(F.expr("_text rlike _pattern")).drop("_text", "_pattern"))
     hits = word_hits.unionByName(other_hits)

@@ -55,8 +55,9 @@ def catalog_doc_sync_job(spark: SparkSession, root: str) -> DataFrame:
     materialize(outcome, f"{work}/outcome")
     materialize(counts, f"{work}/counts")
     written = work + "/docs"
-    merged.write.mode("overwrite").partitionBy("doc_id").parquet(written)
-    return spark.read.parquet(written).select(*CT.DOC_COLUMNS, "change")
+    # One file per document, and document ids stay strings when they look like numbers.
+    merged.repartition("doc_id").write.mode("overwrite").partitionBy("doc_id").parquet(written)
+    return spark.read.schema(merged.schema).parquet(written).select(*CT.DOC_COLUMNS, "change")
 
 
 def model_assignment_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerlake.operators import lookups as LK
 from ledgerlake.operators.cleared import (CLEARED_KEY, PRESENTATION_COLUMNS, build_cleared,
                                           build_presentation, key_multiplicity)
 from ledgerlake.plans.common import (AS_OF, CLEARED_CLUSTER, SPLIT, cleared_table, enriched_cleared, hot_keys,
-                                     inputs, ledger_table, materialize)
+                                     inputs, ledger_rows, ledger_table, materialize)
 from ledgerlake.session import run_dir
 from ledgerlake.sources.sinks import write_layout
 
@@ -56,7 +56,7 @@ def cleared_layout_write_job(spark: SparkSession, root: str) -> DataFrame:
 def _cleared_ledger(spark: SparkSession, root: str, job: str, names=("wallet_txns", "txn_types", "accounts")):
     t = inputs(spark, root, tuple(dict.fromkeys(("wallet_txns", "txn_types", "accounts") + tuple(names))))
     hot = hot_keys(t["wallet_txns"])
-    ledger = ledger_table(spark, t, run_dir(spark, job), AS_OF, hot=hot)
+    ledger = ledger_rows(t, AS_OF, hot=hot)
     return t, ledger, LK.cleared_rows(ledger), hot
 
 
@@ -187,10 +187,15 @@ def cleared_key_multiplicity_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_interchange_coverage_job(spark: SparkSession, root: str) -> DataFrame:
-    """Card purchase revenue per month, split by whether a clearing record priced it or the default rate did."""
+    """Card purchase revenue per month, split by whether a clearing record priced it or the default rate did.
+
+    Each purchase counts once, whatever other lookups repeat its rows. One that
+    was cleared several times counts with its lowest revenue.
+    """
     rows = enriched_cleared(spark, root, AS_OF, job="card_interchange_coverage")
     purchases = rows.where((F.col("type") == "CARD_TRANSACTION") & (F.col("credit_debit_indicator") == "DEBIT"))
     priced_by = F.when(F.col("amt_interchange_val").isNotNull(), "clearing").otherwise("default_rate")
+    purchases = purchases.groupBy("txn_key", "booking_date_time").agg(F.min("amt_interchange_val").alias("amt_interchange_val"), F.min("revenue").alias("revenue"))
     return purchases.groupBy(_month("booking_date_time"), priced_by.alias("priced_by")).agg(
         F.count(F.lit(1)).alias("n_card_purchases"), F.sum("revenue").cast("decimal(38,6)").alias("revenue"))
 

@@ -83,6 +83,12 @@ def ledger_table(spark: SparkSession, t: dict[str, DataFrame], work: str, as_of=
     return materialize(ledger, f"{work}/{name}")
 
 
+def ledger_rows(t: dict[str, DataFrame], as_of=AS_OF, settings: HouseSettings = DEFAULT_SETTINGS, hot: HotKeys | None = None) -> DataFrame:
+    """The ledger as a plan: a job that reads it once or twice scans only the columns it uses."""
+    hot = hot or hot_keys(t["wallet_txns"])
+    return build_ledger(t["wallet_txns"], t["txn_types"], t["accounts"], as_of, settings, hot_accounts=hot.account)
+
+
 def enriched_cleared(spark: SparkSession, root: str, as_of=AS_OF, settings: HouseSettings = DEFAULT_SETTINGS,
                      job: str = "cleared") -> DataFrame:
     """Cleared rows with every lookup and classification column, before the final projection.
@@ -90,9 +96,8 @@ def enriched_cleared(spark: SparkSession, root: str, as_of=AS_OF, settings: Hous
     Used by the jobs that report one attachment or one rule next to its inputs.
     """
     t = inputs(spark, root)
-    work = run_dir(spark, job)
     hot = hot_keys(t["wallet_txns"])
-    ledger = ledger_table(spark, t, work, as_of, settings=settings, hot=hot)
+    ledger = ledger_rows(t, as_of, settings, hot)
     rows = LK.cleared_rows(ledger, settings.issuer)
     enriched = attach_lookups(rows, ledger, t, hot=hot)
     stamped = enriched.withColumn("inserted_at", ntz(as_of))

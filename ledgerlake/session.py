@@ -56,8 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session. When the cluster sets
-    none, a private folder is created and registered as the checkpoint dir,
-    which is what a local run or a test wants.
+    none, a local run gets a private folder, registered as the checkpoint dir;
+    on a cluster that is an error, as executors would not see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -65,6 +65,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ledgerlake-")
     spark.sparkContext.setCheckpointDir(local)
     # setCheckpointDir adds a random sub-folder; report what Spark uses.
