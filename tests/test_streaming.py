@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from helpers import T0, raw_rows
 from ledgerlake.operators.cleared import CLEARED_COLUMNS, build_cleared
 from ledgerlake.operators.ledger import build_ledger
 from ledgerlake.plans.common import inputs
 from ledgerlake.sources.sinks import latest_version, read_version, version_path, write_version
 from ledgerlake.sources.tables import SCHEMAS
-from ledgerlake.streaming.upserts import ledger_batch_writer, run_cleared_stream, run_ledger_stream
+from ledgerlake.streaming.upserts import (cleared_batch_writer, ledger_batch_writer, run_cleared_stream,
+                                          run_ledger_stream)
 
 AS_OF = dt.datetime(2025, 7, 1)
 KEY_COLS = ["txn_key", "transaction_loaded_at", "status", "tis_transaction_type", "account_number",
@@ -66,6 +70,53 @@ def test_cleared_stream_equals_cleared_build(spark, data_dir, tmp_path):
     assert rows_of(result.select(*cols)) == rows_of(full.select(*cols))
 
 
+def _stream_batches(spark, batches, t, tmp_path):
+    """The cleared table after the given ledger batches, one after the other."""
+    table = str(tmp_path / "cleared")
+    write = cleared_batch_writer(spark, table, str(tmp_path / "history"), t)
+    for i, batch in enumerate(batches):
+        write(batch, i)
+    return read_version(spark, table)
+
+
+def test_cleared_stream_follows_newer_versions_and_ignores_repeats(spark, data_dir, tmp_path):
+    t = inputs(spark, f"{data_dir}/sf0.001")
+    clearing = [("r1", "PAY", Decimal("0.5")), ("r2", "PAY", Decimal("0.5")), ("r3", "PAY", Decimal("0.5"))]
+    t["card_clearing"] = spark.createDataFrame(
+        [(*c, None, None, None, None, None) for c in clearing], t["card_clearing"].schema)
+    card = {"type": "CARD_TRANSACTION", "credit_debit_indicator": "DEBIT", "account_id": 1}
+    two_balances = json.dumps({"balances": [
+        {"type": "InterimCleared", "creditDebitIndicator": "CREDIT", "amount": {"amount": a, "currency": "GBP"}}
+        for a in (100, 200)]})
+    first = [
+        # Stops being a debit; changes card and reference; two balance rows; depend on the first two.
+        card | {"txn_key": 1, "card_identification": "a", "transaction_reference": "r1", "booking_date_time": T0},
+        card | {"txn_key": 2, "card_identification": "b", "transaction_reference": "r2", "booking_date_time": T0},
+        card | {"txn_key": 3, "card_identification": "c", "transaction_reference": "r3", "balance": two_balances},
+        card | {"txn_key": 4, "card_identification": "a", "transaction_reference": "r1",
+                "credit_debit_indicator": "CREDIT"},
+        card | {"txn_key": 5, "card_identification": "b", "transaction_reference": "r2",
+                "credit_debit_indicator": "CREDIT"},
+    ]
+    later = T0 + dt.timedelta(days=1)
+    second = [first[0] | {"credit_debit_indicator": "CREDIT", "transaction_loaded_at": later},
+              first[1] | {"card_identification": "d", "transaction_reference": "r4", "transaction_loaded_at": later}]
+
+    def ledger(rows):
+        return build_ledger(raw_rows(spark, rows), t["txn_types"], t["accounts"], AS_OF)
+
+    old, new = ledger(first), ledger(second)
+    balances = old.where("txn_key = 3")
+    assert balances.count() == 2
+    one, other = balances.where("new_balance_amount < 2"), balances.where("new_balance_amount >= 2")
+    batches = [old.where("txn_key <> 3").unionByName(one), other, new, old]
+    full = ledger(first + second)
+    cols = [c for c in CLEARED_COLUMNS if c != "inserted_at"]
+    expected = rows_of(build_cleared(full, full, t, AS_OF).select(*cols))
+    assert sum(expected.values()) == 6
+    assert rows_of(_stream_batches(spark, batches, t, tmp_path).select(*cols)) == expected
+
+
 def test_versions_commit_and_replace(spark, tmp_path):
     table = str(tmp_path / "t")
     df = spark.createDataFrame([(1,)], "k int")
