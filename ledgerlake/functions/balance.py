@@ -1,6 +1,6 @@
 """Cleared balance from the balance JSON of a ledger row.
 
-``balance`` holds ``{"balances": [{type, creditDebitIndicator, amount: {amount}}]}``
+``balance`` holds ``{"balances": [{type, creditDebitIndicator, amount: {amount, currency}}]}``
 with amounts in minor units, as a string or a JSON number. The parsed array is
 filtered to ``InterimCleared`` elements and exploded in place, so the join of
 extracted balances back to their rows costs no shuffle.
@@ -18,7 +18,8 @@ BALANCE_SCHEMA = T.StructType([
     T.StructField("balances", T.ArrayType(T.StructType([
         T.StructField("type", T.StringType()),
         T.StructField("creditDebitIndicator", T.StringType()),
-        T.StructField("amount", T.StructType([T.StructField("amount", T.StringType())])),
+        T.StructField("amount", T.StructType([T.StructField("amount", T.StringType()),
+                                              T.StructField("currency", T.StringType())])),
     ]))),
 ])
 
@@ -31,12 +32,16 @@ def cleared_elements(balance: Column) -> Column:
     return F.filter(parsed["balances"], lambda e: e["type"] == F.lit(BALANCE_TYPE))
 
 
-def element_amount(element: Column) -> Column:
-    """Signed major-unit amount of one element; 0 when missing or non-numeric."""
+def reported_amount(element: Column) -> Column:
+    """Signed major-unit amount of one element; NULL when missing or non-numeric."""
     minor = element["amount"]["amount"].try_cast(BALANCE_DECIMAL)
     major = (minor / F.lit(100)).cast(BALANCE_DECIMAL)
-    signed = F.when(element["creditDebitIndicator"] == F.lit("DEBIT"), -major).otherwise(major)
-    return F.coalesce(signed, F.lit(0).cast(BALANCE_DECIMAL)).cast(BALANCE_DECIMAL)
+    return F.when(element["creditDebitIndicator"] == F.lit("DEBIT"), -major).otherwise(major)
+
+
+def element_amount(element: Column) -> Column:
+    """Signed major-unit amount of one element; 0 when missing or non-numeric."""
+    return F.coalesce(reported_amount(element), F.lit(0).cast(BALANCE_DECIMAL)).cast(BALANCE_DECIMAL)
 
 
 def with_cleared_balance(df: DataFrame, balance_col: str = "balance", out: str = "new_balance_amount") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import catalog as CT
 from ledgerlake.operators import layout as LY
@@ -65,6 +66,23 @@ def model_assignment_job(spark: SparkSession, root: str) -> DataFrame:
     return CT.assign_models(sheet, docs)
 
 
+def new_model_docs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Docs of tables that no document lists; writes the default document with them and the models it already has."""
+    docs, sheet = _docs_sheet(spark, root)
+    work = run_dir(spark, "new_model_docs")
+    new = materialize(CT.new_model_docs(sheet, docs), f"{work}/new_models")
+    materialize(docs.where(F.col("doc_id") == CT.DEFAULT_DOC).select(*CT.DOC_COLUMNS).unionByName(new), f"{work}/document")
+    return new
+
+
+def unprotected_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sensitive columns that are still without a policy tag after the doc sync."""
+    docs, sheet = _docs_sheet(spark, root)
+    synced = materialize(CT.sync_docs(docs, sheet)[0].select("model", "name", "policy_tag"),
+                         f"{run_dir(spark, 'unprotected_columns')}/docs")
+    return CT.unprotected_columns(sheet, synced)
+
+
 def schema_documents_job(spark: SparkSession, root: str) -> DataFrame:
     return CT.schema_documents(load(spark, root, "column_docs"))
 

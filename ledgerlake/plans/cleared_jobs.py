@@ -227,10 +227,10 @@ def refresh_cleared(spark: SparkSession, t: dict, ledger: DataFrame, target: Dat
     return spark.read.parquet(out_path)
 
 
-def cleared_incremental_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cleared build up to the split, then an incremental run at the later run time."""
+def refreshed_table(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Cleared build up to the split, then an incremental run at the later run time; all columns."""
     t = inputs(spark, root)
-    work = run_dir(spark, "cleared_incremental")
+    work = run_dir(spark, job)
     hot = hot_keys(t["wallet_txns"])
     raw = t["wallet_txns"]
     ledger1 = ledger_table(spark, t, work, SPLIT, raw=raw.where(F.col("transaction_loaded_at") <= SPLIT),
@@ -239,5 +239,9 @@ def cleared_incremental_job(spark: SparkSession, root: str) -> DataFrame:
     write_layout(cleared1, f"{work}/cleared_v1", None, CLEARED_CLUSTER)
     target = spark.read.parquet(f"{work}/cleared_v1")
     ledger2 = ledger_table(spark, t, work, AS_OF, hot=hot, name="ledger_v2")
-    refreshed = refresh_cleared(spark, t, ledger2, target, f"{work}/cleared_v2", AS_OF, hot=hot)
-    return refreshed.select(*CLEARED_OUT)
+    return refresh_cleared(spark, t, ledger2, target, f"{work}/cleared_v2", AS_OF, hot=hot)
+
+
+def cleared_incremental_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cleared table after a full build and one incremental run."""
+    return refreshed_table(spark, root, "cleared_incremental").select(*CLEARED_OUT)

@@ -153,3 +153,26 @@ def test_doc_sync_is_idempotent(spark, data_dir):
     key = ["doc_id", "model", "ordinal", "name", "description", "policy_tag", "other_meta"]
     assert sorted(map(tuple, again.select(*key).collect()), key=repr) == \
         sorted(map(tuple, once.select(*key).collect()), key=repr)
+
+
+def test_new_model_docs(spark):
+    place = {"database_name": "DB", "schema_name": "S"}
+    ddl = "create or replace TABLE T (\n\tid NUMBER WITH TAG (G.T.A='AMBER') COMMENT 'key',\n\tID NUMBER,\n\tNAME VARCHAR\n);"
+    sheet = _sheet(spark, [
+        {"row_no": 1, "table_name": " Fresh ", "ddl": "x"}, {"row_no": 2, "table_name": "fresh", "ddl": ddl, **place},
+        {"row_no": 3, "table_name": "listed", "ddl": ddl, **place}, {"row_no": 4, "table_name": "nowhere", "ddl": ddl},
+        {"row_no": 5, "table_name": "bare", "ddl": "create TABLE T (\n);", **place}, {"row_no": 6, "table_name": " ", "ddl": ddl, **place}])
+    docs = _docs(spark, [{"doc_id": "a.yml", "model": "LISTED"}])
+    new = CT.new_model_docs(sheet, docs)
+    assert {(r.model, r.ordinal, r.name, r.description, r.policy_tag) for r in new.collect()} == {
+        ("fresh", 1, "id", "key", "policy/amber"), ("fresh", 2, "NAME", "", None), ("nowhere", None, None, None, None), ("bare", None, None, None, None)}
+    assert CT.new_model_docs(sheet, docs.unionByName(new)).isEmpty()
+
+
+def test_unprotected_columns(spark):
+    ddl = "create or replace TABLE T (\n" + ",\n".join(f"\t{c} NUMBER WITH TAG (G.T.R='RED')" for c in "ABC") + ",\n\tD NUMBER\n);"
+    sheet = _sheet(spark, [{"row_no": 1, "table_name": "T1", "ddl": ddl}, {"row_no": 2, "table_name": "t2", "ddl": ddl}])
+    docs = _docs(spark, [{"doc_id": "a.yml", "model": " t1", "name": "a", "policy_tag": "any"}, {"doc_id": "b.yml", "model": "t1", "name": "A"},
+                         {"doc_id": "b.yml", "model": "t1", "name": "b", "policy_tag": ""}])
+    got = {tuple(r) for r in CT.unprotected_columns(sheet, docs).collect()}
+    assert got == {("t1", "B", "red", "untagged"), ("t1", "C", "red", "undocumented"), *[("t2", c, "red", "unlisted") for c in "ABC"]}
