@@ -137,8 +137,8 @@ def _setting(name: str) -> str:
     return rf"(?<![A-Za-z0-9_]){name}\s*="
 
 
-def plan_layout(models: DataFrame, sql_texts: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-model decision, overall counts) for adding partition/cluster settings.
+def plan_layout(models: DataFrame, sql_texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per-model decision for adding partition/cluster settings.
 
     Status in order: no-sql, no-match, ambiguous, no-config, is-view, no-op,
     updated. Only settings the config block lacks are listed.
@@ -163,7 +163,7 @@ def plan_layout(models: DataFrame, sql_texts: DataFrame, rules: DataFrame) -> tu
               .otherwise("updated"))
     decided = joined.withColumn("plan_status", status)
     active = F.col("plan_status").isin("no-op", "updated")
-    plan = decided.select(
+    return decided.select(
         "model", "path", F.col("plan_status").alias("status"),
         F.when(F.col("plan_status").isin("no-config", "is-view", "no-op", "updated"), F.col("row_no"))
         .alias("row_no"),
@@ -171,5 +171,8 @@ def plan_layout(models: DataFrame, sql_texts: DataFrame, rules: DataFrame) -> tu
         F.when(active & add_partition.isNotNull(), infer_partition_type(add_partition)).alias("partition_type"),
         F.when(active, add_cluster).otherwise(F.array().cast("array<string>")).alias("add_cluster"),
     )
-    counts = plan.agg(F.count(F.lit(1)).alias("targeted"), F.count_if(F.col("status") == "updated").alias("updated"))
-    return plan, counts
+
+
+def plan_counts(plan: DataFrame) -> DataFrame:
+    """One row: models in the plan, and those it updates."""
+    return plan.agg(F.count(F.lit(1)).alias("targeted"), F.count_if(F.col("status") == "updated").alias("updated"))

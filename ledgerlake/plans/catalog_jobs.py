@@ -128,6 +128,7 @@ def layout_plan_job(spark: SparkSession, root: str) -> DataFrame:
     """Per documented model, the partition and cluster settings its SQL lacks; counts written aside."""
     docs = load(spark, root, "column_docs")
     rules = LY.parse_layout_rules(load(spark, root, "table_sheet"))
-    plan, counts = LY.plan_layout(LY.documented_model_names(docs), load(spark, root, "model_sql"), rules)
-    materialize(counts, f"{run_dir(spark, 'layout_plan')}/counts")
+    work = run_dir(spark, "layout_plan")
+    plan = materialize(LY.plan_layout(LY.documented_model_names(docs), load(spark, root, "model_sql"), rules), f"{work}/plan")
+    materialize(LY.plan_counts(plan), f"{work}/counts")
     return plan

@@ -103,7 +103,8 @@ def test_layout_match_rank_and_plan(spark):
     assert best == {"m/a.sql": ("ok", 1), "m/b.sql": ("no-match", None), "m/c.sql": ("ok", 2),
                     "m/d.sql": ("ok", 1)}
     models = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("e",)], "model string")
-    plan, counts = LY.plan_layout(models, sql, rules)
+    plan = LY.plan_layout(models, sql, rules)
+    counts = LY.plan_counts(plan)
     got = {r.model: (r.status, r.add_partition, r.partition_type, r.add_cluster) for r in plan.collect()}
     assert got == {
         "a": ("updated", "value_date_time", "TIMESTAMP", ["id"]),
