@@ -88,20 +88,19 @@ def test_benchmark_items_with_other_slots(spark):
 
 
 def test_language_model(docs, rows):
-    once, pairs = Counter(), Counter()
     texts = {i: words(t) for i, t, _ in rows}
-    for w in texts.values():
-        once.update(w)
-        pairs.update(zip(w, w[1:]))
-    total = sum(once.values())
+    seen = Counter(tuple(w[k : k + n]) for w in texts.values() for n in (1, 2, 3) for k in range(len(w) - n + 1))
+    total = sum(n for gram, n in seen.items() if len(gram) == 1)
 
-    def score(w):
-        one = lambda x: np.log10(max(once[x] if once[x] > 1 else 1, 1) / total)
-        return np.mean([one(w[0]), *(np.log10(pairs[p] / once[p[0]]) if pairs[p] > 1 else np.log10(0.4) + one(p[1]) for p in zip(w, w[1:]))])
+    def score(gram):
+        if len(gram) == 1:
+            return np.log10((seen[gram] if seen[gram] > 1 else 1) / total)
+        return np.log10(seen[gram] / seen[gram[:-1]]) if seen[gram] > 1 else np.log10(0.4) + score(gram[1:])
 
     for r in language_model.scored_texts(docs).collect():
         w = texts[r.doc_id]
-        assert r.n_words == len(w) and (r.score == pytest.approx(score(w)) if w else r.score is None)
+        want = np.mean([score(tuple(w[max(0, k - 2) : k + 1])) for k in range(len(w))]) if w else None
+        assert r.n_words == len(w) and (r.score == pytest.approx(want) if w else r.score is None)
 
 
 def test_mixture(spark, docs, rows):
