@@ -1,10 +1,11 @@
 """Finding benchmark questions in documents, also where their numbers, names or units were changed.
 
 A text becomes a *template*: numbers, names and units turn into typed
-placeholders, other words stay. Windows of eight template words are joined by
-hash. A document holds an item if enough of the item's windows line up in it
-and its slots are consistent: what stood in the item for one value stands for
-one value in the document, too.
+placeholders, other words stay. Windows of six template words are joined by
+hash. A document holds an item if windows found close together cover enough of
+the item's words, so a word added, lost or replaced costs little. All
+slots have to be consistent, too: what stood in
+the item for one value stands for one value in the document.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.tables import read, written
 from ledgerlake.llm.words import Block, Words, blocks, sequence_hashes
 
-WINDOW = 8
+WINDOW = 6
 #: Words of a window that have to be literal.
-LITERAL = 4
-#: Share of an item's windows that have to line up.
-FOUND = 0.6
+LITERAL = 3
+#: Share of an item's words that have to be found, and their least number.
+FOUND, LEAST_WORDS = 0.6, 8
+#: Words that a copy may have more or less than the item, or a quarter of the item's words if that is more.
+DRIFT = 8
 #: Size of the filter that documents' windows pass before they are shuffled: always 1 MB.
 FILTER_BITS = 1 << 23
 
@@ -42,70 +45,99 @@ _stop[list(b".!?:\n")] = True
 _unit_hashes = np.sort(np.concatenate([Words(b).hash for b in blocks(pa.array(UNITS))]))
 
 
-class Templates:
-    """The template words of a block: ``literal`` hashes, ``typed`` hashes with placeholders, and the ``slot`` marks."""
-
-    def __init__(self, block: Block):
-        data = block.data
-        kept = _letter[data]
-        if len(data) > 2:  # 1,000.5 is one number
-            kept[1:-1] |= ((data[1:-1] == 44) | (data[1:-1] == 46)) & _digit[data[:-2]] & _digit[data[2:]]
-        words = Words(block, kept)
-        self.literal, self.bounds, n = words.hash, words.bounds, len(words.hash)
-        first = data[words.start]
-        number = _digit[first]
-        after_number = np.r_[False, number[:-1]][:n]
-        unit = after_number & np.isin(words.hash, _unit_hashes)
-        second = data[np.minimum(words.start + 1, len(data) - 1)] if n else first
-        capital = (first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-        # A capital says nothing at the start of a sentence: a text's start, or a stop since the last word.
-        stops = np.r_[0, np.cumsum(_stop[data])]
-        opens = np.zeros(n, bool)
-        opens[1:] = stops[words.start[1:]] > stops[words.end[:-1]]
-        opens[self.bounds[:-1][self.bounds[:-1] < n]] = True
-        name = capital & ~opens & ~unit
-        self.typed = np.select([number, unit, name], [NUMBER, UNIT, NAME], words.hash).astype(np.uint64)
-        self.slot = number | unit | name
-
-    def windows(self) -> np.ndarray:
+class Template:
+    """Template words: ``words`` (hashes), ``slot`` marks, ``values`` (hashes of what stood there), and the text's words [``start``, ``end``) behind each."""
+
+    def __init__(self, words: np.ndarray, slot: np.ndarray, values: np.ndarray, start: np.ndarray, end: np.ndarray):
+        self.words, self.slot, self.values, self.start, self.end = words.astype(np.uint64), slot, values, start, end
+
+    def windows(self, bounds: np.ndarray) -> np.ndarray:
         """First words of all windows that lie within one text and hold enough literal words."""
-        n = len(self.typed) - WINDOW + 1
+        n = len(self.words) - WINDOW + 1
         if n <= 0:
             return np.zeros(0, np.int64)
         slots = np.r_[0, np.cumsum(self.slot)]
-        text = np.searchsorted(self.bounds, np.arange(len(self.typed)), "right")
+        text = np.searchsorted(bounds, self.start, "right")
         return np.flatnonzero((slots[WINDOW:] - slots[:-WINDOW] <= WINDOW - LITERAL) & (text[:n] == text[WINDOW - 1 :]))
 
 
+def templates(block: Block) -> tuple[np.ndarray, list[tuple[Template, np.ndarray]]]:
+    """The first word of each text of a block, and its templates with the first words of their windows.
+
+    Each run of capitalised words inside a sentence is one name.
+    """
+    data = block.data
+    kept = _letter[data]
+    if len(data) > 2:  # 1,000.5 is one number
+        kept[1:-1] |= ((data[1:-1] == 44) | (data[1:-1] == 46)) & _digit[data[:-2]] & _digit[data[2:]]
+    words = Words(block, kept)
+    bounds, n = words.bounds, len(words.hash)
+    if not n:
+        return bounds, []
+    first = data[words.start]
+    number = _digit[first]
+    unit = np.r_[False, number[:-1]] & np.isin(words.hash, _unit_hashes)
+    second = data[np.minimum(words.start + 1, len(data) - 1)]
+    capital = (first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
+    # A sentence starts with the text, or after a stop since the last word.
+    stops = np.r_[0, np.cumsum(_stop[data])]
+    opens = np.zeros(n, bool)
+    opens[1:] = stops[words.start[1:]] > stops[words.end[:-1]]
+    opens[bounds[:-1][bounds[:-1] < n]] = True
+    name = capital & ~opens & ~unit
+    plain = np.select([number, unit], [NUMBER, UNIT], words.hash)
+    heads = np.flatnonzero(~(name & np.r_[False, name[:-1]] & ~opens))
+    typed = Template(np.where(name, NAME, plain)[heads], (number | unit | name)[heads], np.add.reduceat(words.hash, heads), heads, np.r_[heads[1:], n])
+    return bounds, [(typed, typed.windows(bounds))]
+
+
 def _windows(bits: np.ndarray | None):
-    """Rows (gram, id, at, windows, slots) of an (id, text) batch; ``bits`` lets only some grams pass."""
+    """Rows of an (id, text) batch, one for each window; ``bits`` lets only some grams pass.
+
+    ``at`` is the window's first word, ``words`` the number of words in any
+    window of the text, ``literal`` and ``places`` the window's literal and all
+    words, ``slot_at`` and ``slots`` the places and values of its slots.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for block in blocks(batch.column(1)):
-                found = Templates(block)
-                at, grams = found.windows(), sequence_hashes(found.typed, WINDOW)
-                text = np.searchsorted(found.bounds, at, "right") - 1
-                count = np.bincount(text, minlength=len(block))
-                if bits is not None:
-                    place = grams[at] % np.uint64(FILTER_BITS)
-                    hit = (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-                    at, text = at[hit], text[hit]
-                slots = [found.literal[a : a + WINDOW][found.slot[a : a + WINDOW]].view(np.int64) for a in at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[at].view(np.int64)), ids.take(pa.array(text + block.first)), pa.array((at - found.bounds[text]).astype(np.int64)),
-                     pa.array(count[text]), pa.array(slots, pa.list_(pa.int64()))], ["gram", "id", "at", "windows", "slots"])
+                bounds, found = templates(block)
+                edges = np.zeros(bounds[-1] + 1, np.int64)
+                for template, at in found:
+                    np.add.at(edges, template.start[at], 1)
+                    np.add.at(edges, template.end[at + WINDOW - 1], -1)
+                inside = np.r_[0, np.cumsum(np.cumsum(edges[:-1]) > 0)]
+                # Texts of little but slots have few windows: half of their words count at least.
+                count = np.maximum(np.diff(inside[bounds]), np.diff(bounds) // 2)
+                for template, at in found:
+                    grams = sequence_hashes(template.words, WINDOW)[at]
+                    if bits is not None:
+                        place = grams % np.uint64(FILTER_BITS)
+                        hit = (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+                        at, grams = at[hit], grams[hit]
+                    text = np.searchsorted(bounds, template.start[at], "right") - 1
+                    places, literal, slot_at, slots = [], [], [], []
+                    for a, zero in zip(at.tolist(), bounds[text].tolist()):
+                        slot, start = template.slot[a : a + WINDOW], template.start[a : a + WINDOW] - zero
+                        places.append(np.arange(start[0], template.end[a + WINDOW - 1] - zero))
+                        literal.append(start[~slot])
+                        slot_at.append(start[slot])
+                        slots.append(template.values[a : a + WINDOW][slot].view(np.int64))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(grams.view(np.int64)), ids.take(pa.array(text + block.first)), pa.array(template.start[at] - bounds[text]), pa.array(count[text]),
+                         *(pa.array(x, pa.list_(pa.int64())) for x in (places, literal, slot_at, slots))], ["gram", "id", "at", "words", "places", "literal", "slot_at", "slots"])
 
     return run
 
 
-_COLUMNS = "gram long, id long, at long, windows long, slots array<long>"
+_COLUMNS = "gram long, id long, at long, words long, places array<long>, literal array<long>, slot_at array<long>, slots array<long>"
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """A row for each document and item found in it: ids, ``share`` of the item's windows found, ``changed`` if slots differ.
+    """A row for each document and item found in it: ids, ``share`` of the item's words found, ``changed`` if slots differ.
 
     Ids are integers. Null, empty and short texts (under eight words) hold and
     match nothing; items repeated in the benchmark are each reported; a
@@ -123,14 +155,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         yield from _windows(shared.value)(batches)
 
     hits = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col).mapInArrow(search, _COLUMNS)
-    pairs = hits.alias("d").join(items.alias("i"), "gram").select(
-        F.col("d.id").alias("doc"), F.col("i.id").alias("item"), (F.col("d.at") - F.col("i.at")).alias("shift"), F.col("i.at").alias("at"),
-        F.col("i.windows").alias("windows"), F.arrays_zip(F.col("i.slots").alias("i"), F.col("d.slots").alias("d")).alias("slots"))
-    slots = F.array_distinct(F.flatten(F.collect_set("slots")))
-    lined = (pairs.groupBy("doc", "item", "shift").agg((F.size(F.collect_set("at")) / F.max("windows")).alias("share"), slots.alias("slots"))
-             .where((F.col("share") >= FOUND) & (F.size("slots") == F.size(F.array_distinct("slots.i")))))
-    return lined.groupBy(F.col("doc").alias(id_col), F.col("item").alias("item_id")).agg(
-        F.max("share").alias("share"), F.min(F.exists("slots", lambda s: s["i"] != s["d"])).alias("changed"))
+    # Shifts that differ by up to a step share one of two overlapping bands.
+    band = F.floor((F.col("d.at") - F.col("i.at")) / F.greatest(F.lit(DRIFT), F.col("i.words") / 4))
+    pairs = hits.select("gram", "id", "at", "slots").alias("d").join(items.alias("i"), "gram").select(
+        F.col("d.id").alias("doc"), F.col("i.id").alias("item"), F.explode(F.array(band, band + 1)).alias("band"), "i.words", "i.places", "i.literal",
+        F.arrays_zip(F.col("i.slot_at").alias("at"), F.col("i.slots").alias("i"), F.col("d.slots").alias("d")).alias("slots"))
+    every = lambda column: F.array_distinct(F.flatten(F.collect_set(column))).alias(column)
+    lined = pairs.groupBy("doc", "item", "band").agg(F.max("words").alias("words"), every("places"), every("literal"), every("slots"))
+    values = F.array_distinct(F.transform("slots", lambda s: F.struct(s["i"], s["d"])))
+    agree = F.size(F.array_distinct("slots.i")) == F.size(values)
+    same = F.array_distinct(F.filter("slots", lambda s: s["i"] == s["d"])["at"])
+    found = (lined.where((F.size("places") >= F.greatest(F.lit(LEAST_WORDS), FOUND * F.col("words"))) & agree)
+             .select("doc", "item", F.least(F.lit(1.0), F.size("places") / F.col("words")).alias("share"), (F.size(same) == F.size(F.array_distinct("slots.at"))).alias("same")))
+    return (found.groupBy(F.col("doc").alias(id_col), F.col("item").alias("item_id")).agg(F.max(F.struct("share", "same")).alias("best"))
+            .select(id_col, "item_id", "best.share", (~F.col("best.same")).alias("changed")))
 
 
 def contaminated_documents(spark, root: str) -> DataFrame:

@@ -87,6 +87,20 @@ def test_benchmark_items_with_other_slots(spark):
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def found_in(spark, item, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in decontaminate.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+
+
+def test_benchmark_items_with_words_added_lost_or_replaced(spark):
+    long = ("a farmer keeps 40 sheep on the upper field and sells some of them to Miller before the winter comes so that only "
+            "half of the flock still needs hay while the others graze near the old stone bridge")
+    assert found_in(spark, long, [long.replace("sells some", "sells only some"), long.replace("before the winter", "before winter"),
+                                  long.replace("Miller", "Anna Maria Smith"), "a farmer keeps 40 sheep on the upper field and then goes home"]) == {0, 1, 2}
+    short = "the red boat leaves the small harbour at noon and returns with fresh fish before sunset"
+    assert found_in(spark, short, [short.replace("noon", "midday"), "the red boat leaves the small harbour for good"]) == {0}
+
+
 def test_language_model(docs, rows):
     texts = {i: words(t) for i, t, _ in rows}
     seen = Counter(tuple(w[k : k + n]) for w in texts.values() for n in (1, 2, 3) for k in range(len(w) - n + 1))
