@@ -64,7 +64,10 @@ class Template:
 def templates(block: Block) -> tuple[np.ndarray, list[tuple[Template, np.ndarray]]]:
     """The first word of each text of a block, and its templates with the first words of their windows.
 
-    Each run of capitalised words inside a sentence is one name.
+    In one template, each run of capitalised words is one name. That includes
+    the first word of a sentence, which may be a name or not. In the other one,
+    names stay as they are, in small letters, for copies in other case; only its
+    windows with names are listed, as the others are in both.
     """
     data = block.data
     kept = _letter[data]
@@ -84,11 +87,14 @@ def templates(block: Block) -> tuple[np.ndarray, list[tuple[Template, np.ndarray
     opens = np.zeros(n, bool)
     opens[1:] = stops[words.start[1:]] > stops[words.end[:-1]]
     opens[bounds[:-1][bounds[:-1] < n]] = True
-    name = capital & ~opens & ~unit
+    name = capital & ~unit
     plain = np.select([number, unit], [NUMBER, UNIT], words.hash)
+    every = np.arange(n)
     heads = np.flatnonzero(~(name & np.r_[False, name[:-1]] & ~opens))
     typed = Template(np.where(name, NAME, plain)[heads], (number | unit | name)[heads], np.add.reduceat(words.hash, heads), heads, np.r_[heads[1:], n])
-    return bounds, [(typed, typed.windows(bounds))]
+    lower = Template(plain, number | unit, words.hash, every, every + 1)
+    names, at = np.r_[0, np.cumsum(name)], lower.windows(bounds)
+    return bounds, [(typed, typed.windows(bounds)), (lower, at[names[at + WINDOW] > names[at]])]
 
 
 def _windows(bits: np.ndarray | None):

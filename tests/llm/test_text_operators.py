@@ -101,6 +101,13 @@ def test_benchmark_items_with_words_added_lost_or_replaced(spark):
     assert found_in(spark, short, [short.replace("noon", "midday"), "the red boat leaves the small harbour for good"]) == {0}
 
 
+def test_benchmark_items_with_names_first_or_in_other_case(spark):
+    item = "Betty saves coins for a bike. Betty buys 3 old books. Betty sells them again at school. Betty counts what is left."
+    assert found_in(spark, item, [item.replace("Betty", "Carla"), item.lower(), item.upper(), "Betty likes school. Betty buys 3 old pens."]) == {0, 1, 2}
+    item = "on Monday Peter meets Laura in Paris and then Laura shows Peter the way from Lyon to the coast"
+    assert found_in(spark, item, [item.lower()]) == {0}
+
+
 def test_language_model(docs, rows):
     texts = {i: words(t) for i, t, _ in rows}
     seen = Counter(tuple(w[k : k + n]) for w in texts.values() for n in (1, 2, 3) for k in range(len(w) - n + 1))
