@@ -3,8 +3,8 @@
 A text becomes a *template*: numbers, names and units turn into typed
 placeholders, other words stay. Windows of six template words are joined by
 hash. A document holds an item if windows found close together cover enough of
-the item's words, so a word added, lost or replaced costs little. All
-slots have to be consistent, too: what stood in
+the item's words, so a word added, lost or replaced costs little. Where few of
+these words are literal, most slots have to be consistent, too: what stood in
 the item for one value stands for one value in the document.
 """
 
@@ -27,6 +27,8 @@ LITERAL = 3
 FOUND, LEAST_WORDS = 0.6, 8
 #: Words that a copy may have more or less than the item, or a quarter of the item's words if that is more.
 DRIFT = 8
+#: Share of literal words that proves a match whatever the slots hold; below it, the share of slots that have to agree.
+PROOF, AGREE = 0.75, 0.6
 #: Size of the filter that documents' windows pass before they are shuffled: always 1 MB.
 FILTER_BITS = 1 << 23
 
@@ -169,9 +171,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     every = lambda column: F.array_distinct(F.flatten(F.collect_set(column))).alias(column)
     lined = pairs.groupBy("doc", "item", "band").agg(F.max("words").alias("words"), every("places"), every("literal"), every("slots"))
     values = F.array_distinct(F.transform("slots", lambda s: F.struct(s["i"], s["d"])))
-    agree = F.size(F.array_distinct("slots.i")) == F.size(values)
+    agree = F.size(F.array_distinct("slots.i")) >= AGREE * F.size(values)
+    proven = F.size("literal") >= PROOF * F.size("places")
     same = F.array_distinct(F.filter("slots", lambda s: s["i"] == s["d"])["at"])
-    found = (lined.where((F.size("places") >= F.greatest(F.lit(LEAST_WORDS), FOUND * F.col("words"))) & agree)
+    found = (lined.where((F.size("places") >= F.greatest(F.lit(LEAST_WORDS), FOUND * F.col("words"))) & (proven | agree))
              .select("doc", "item", F.least(F.lit(1.0), F.size("places") / F.col("words")).alias("share"), (F.size(same) == F.size(F.array_distinct("slots.at"))).alias("same")))
     return (found.groupBy(F.col("doc").alias(id_col), F.col("item").alias("item_id")).agg(F.max(F.struct("share", "same")).alias("best"))
             .select(id_col, "item_id", "best.share", (~F.col("best.same")).alias("changed")))

@@ -83,7 +83,7 @@ def test_benchmark_items_with_other_slots(spark):
     docs = spark.createDataFrame(texts + texts[:1], "doc_id long, text string")
     benchmark = spark.createDataFrame([(10, item), (11, None), (12, "too short")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.changed for r in decontaminate.contaminated(docs, benchmark).collect()}
-    assert got == {(1, 10): False, (2, 10): True}  # in 3, one number stands for two
+    assert got == {(1, 10): False, (2, 10): True, (3, 10): True}  # in 3, only one of two equal numbers was changed
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
