@@ -22,9 +22,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of near-duplicate documents, the one with the smallest id."""
-    others = shingle_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of near-duplicate documents, the one with the smallest id; just one row, too, where ids are equal or null."""
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = shingle_join.near_duplicates(rows, "row")
+    # Texts without words are near-duplicates of nothing. Of these, rows with equal ids are copies.
+    blank = F.col("n_shingles") == 0
+    first = (rows.select("row", "doc_id").join(groups, "row").groupBy(F.when(~blank, F.col("component_id")), F.when(blank, F.col("doc_id")))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")).select("first.row"))
+    return rows.join(first, "row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerlake.llm import decontaminate, language_model, licenses, mixing, quality, repeats, shingle_join
 
 WORDS = [a + b for a in "ka mo ti re su la".split() for b in "ba no li ter sha dum".split()]
@@ -48,6 +49,15 @@ def test_near_duplicates(docs, rows, monkeypatch, tile_rows):
     assert got == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_corpus_keeps_one_of_rows_that_arrive_again(spark):
+    rng = random.Random(11)
+    a, b, c, d, e = (" ".join(rng.choice(WORDS) for _ in range(150)) for _ in range(5))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (3, c), (2, c + " more"), (4, d), (4, e), (5, ""), (5, "")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+    kept = corpus_pipeline.without_repeated_passages(spark, corpus_pipeline.one_of_each(spark, docs, ""), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (0, b), (2, c + " more"), (4, d), (4, e), (5, "")])
+
+
 @pytest.mark.parametrize("tile_bytes", [1 << 20, 900])
 def test_repeats(docs, rows, monkeypatch, tile_bytes):
     monkeypatch.setattr(repeats, "TILE_BYTES", tile_bytes)
