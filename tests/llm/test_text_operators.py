@@ -174,6 +174,37 @@ def test_licences(spark):
     assert len(got) == len(files)
 
 
+HEADERS = {
+    "GPL-3.0": """# Copyright (C) 2020 Jane Doe
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,""",
+    "Apache-2.0": """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at
+//
+//     http://www.apache.org/licenses/LICENSE-2.0""",
+    "BSD-3-Clause": """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ * 1. Redistributions of source code must retain the above copyright""",
+    "MIT": "// Licensed under the MIT License.",
+}
+
+
+def test_standard_licence_headers_and_files(spark):
+    files = [(f"headers/{name}.c", f"{text}\n\nint main() {{ return 0; }}", name) for name, text in HEADERS.items()]
+    for name, (text,) in licenses.license_texts().items():
+        files += [(f"{name}/LICENSE", f"Copyright (c) 2020 Jane Doe\n\n{text}", name), (f"{name}/src/main.c", "int main() { return 0; }", name)]
+    files.append(("prose/LICENSE", "The owner of the house gave the key to the neighbour and went to the sea for the rest of the year. " * 20, None))
+    got = licenses.licensed_files(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: name for path, _, name in files}
+
+
 @pytest.mark.parametrize("operator", [
     shingle_join.near_duplicates, repeats.without_repeats, language_model.scored_texts, mixing.with_copies, mixing.mixed,
     lambda d: quality.accepted(d, quality.AdditiveModel()), lambda d: licenses.licensed_files(d.withColumnRenamed("source", "path")),
