@@ -34,7 +34,7 @@ from ledgerlake.llm.words import Block, blocks, prefix_hashes, span_hashes
 
 MARKER = "▁"
 #: Bytes of text in a block, and those for which one group of distinct words is made.
-BLOCK_BYTES, GROUP_BYTES = 16 << 20, 32 << 20
+BLOCK_BYTES, GROUP_BYTES = 4 << 20, 32 << 20
 
 
 def read_model(path: str) -> bytes:
