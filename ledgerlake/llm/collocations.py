@@ -1,16 +1,16 @@
 """Phrases whose words occur together far more often than by chance.
 
 Phrases are paths in a graph whose edges are the longest n-grams. A piece of
-text, up to a punctuation mark, is cut further wherever two neighbouring words
-are no frequent pair: no frequent phrase crosses such a place. At each word that
-remains, one gram starts: an edge of five words, or a shorter one at the end of
-its piece. These are counted; a shorter phrase occurs as often as the grams that
-begin with it. A phrase that nearly always continues the same way is a part of
-the longer one, and gives way to it.
-
-Which pairs are frequent is found in blocks of text: each sends its distinct
-words and pairs, as hashes, to where they are added up, and gets the frequent
-ones back. So a frequent word travels once per block.
+text, up to a punctuation mark, is cut further wherever two or three neighbouring
+words are no frequent phrase: no frequent phrase crosses such a place. At each
+word that remains, one gram starts: an edge of five words, or a shorter one at
+the end of its piece. These are counted; a shorter phrase occurs as often as the
+grams that begin with it. A phrase that nearly always continues the same way is a
+part of the longer one, and gives way to it.
+
+Which pairs and triples are frequent is found in blocks of text: each sends its
+distinct ones, as hashes, to where they are added up, and gets the frequent ones
+back. So a frequent word travels once per block.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import read, written
-from ledgerlake.llm.words import EXACT_BYTE_VALUES, Words, blocks, mix, prefix_hashes, sequence_hashes, span_hashes
+from ledgerlake.llm.words import Words, blocks, mix, prefix_hashes, sequence_hashes, span_hashes
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -33,31 +34,50 @@ LEAST_COUNT = 100
 ABSORBED_PERCENT = 100
 PHRASES = 2000
 BLOCK_BYTES = 8 << 20
-#: Words and pairs that are added up in one group.
-GROUP_KEYS = 4_000_000
+#: Words, pairs and triples that are added up in one group.
+GROUP_KEYS = 3_000_000
 
 BETWEEN_PIECES = np.zeros(256, bool)
 BETWEEN_PIECES[[*b".,;:!?", *range(10, 14)]] = True
 BETWEEN_WORDS = BETWEEN_PIECES.copy()
 BETWEEN_WORDS[[32, 9]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 class Pieces:
-    """Words of texts with their languages: ``words`` and ``pairs`` are hashes, a pair's at its first word; 0 where a piece ends."""
+    """Words of texts with their languages.
+
+    ``hashes[k]`` has the grams of k + 1 words, up to three, that start at each word; 0 where the piece ends before.
+    """
 
     def __init__(self, langs: pa.Array, texts: pa.Array):
-        self.block = next(blocks(texts, 1 << 62))
-        data = self.block.data
-        self.found = Words(self.block, ~BETWEEN_WORDS[data])
         names = next(blocks(langs, 1 << 62))
-        lang = span_hashes(prefix_hashes(names.data, EXACT_BYTE_VALUES), names.offsets[:-1], names.offsets[1:])
-        sizes = np.diff(self.found.bounds)
-        self.text = np.repeat(np.arange(len(sizes)), sizes)
-        self.words = mix(self.found.hash + lang[self.text])
-        piece = np.r_[0, np.cumsum(BETWEEN_PIECES[data])][self.found.start]
-        self.pairs = np.zeros(len(self.words), np.uint64)
-        together = np.flatnonzero((piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1]))
-        self.pairs[together] = mix(sequence_hashes(self.words, 2) + np.uint64(1))[together]
+        lang = span_hashes(prefix_hashes(names.data), names.offsets[:-1], names.offsets[1:])
+        words, piece, text, data, sizes, pieces = [], [], [], [], [], 0
+        for block in blocks(texts, 1 << 19):
+            found = Words(block, ~BETWEEN_WORDS[block.data])
+            of = np.repeat(np.arange(len(block)), np.diff(found.bounds)) + block.first
+            # Each text adds one, so that no piece goes on in the next text.
+            ends = np.r_[0, np.cumsum(BETWEEN_PIECES[block.data])]
+            piece.append(ends[found.start] + of + pieces)
+            pieces += ends[-1]
+            words.append(mix(found.hash + lang[of]))
+            text.append(of)
+            sizes.append(found.end - found.start)
+            data.append(LOWER[block.data[~BETWEEN_WORDS[block.data]]])
+        words, piece, self.text, sizes, data = map(np.concatenate, (words, piece, text, sizes, data))
+        self.strings = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int64)), pa.py_buffer(data)])
+        self.hashes = [words]
+        for n in (2, 3):
+            grams = np.zeros(len(words), np.uint64)
+            inside = np.flatnonzero(piece[n - 1 :] == piece[: max(len(piece) - n + 1, 0)])
+            grams[inside] = mix(sequence_hashes(words, n) + np.uint64(n))[inside]
+            self.hashes.append(grams)
+
+    def phrases(self, first: np.ndarray, n: int) -> pa.Array:
+        """The ``n`` words from each of ``first`` on, with spaces between them."""
+        return pc.binary_join_element_wise(*[self.strings.take(pa.array(first + k)) for k in range(n)], pa.scalar(b" ", pa.large_binary())).cast(pa.binary())
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -86,7 +106,7 @@ def _sent(groups: int):
         for batch in batches:
             for number, langs, texts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 found = Pieces(langs.values, texts.values)
-                keys, n = np.unique(np.concatenate([found.words, found.pairs[found.pairs != 0]]), return_counts=True)
+                keys, n = np.unique(np.concatenate([h[h != 0] for h in found.hashes]), return_counts=True)
                 # Upper bits choose the group, so that a group's keys lie close together.
                 cuts = np.searchsorted(keys, np.array([g * (1 << 64) // groups for g in range(groups)], np.uint64))
                 parts = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(keys)])]
@@ -105,39 +125,40 @@ def _frequent(least: int):
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(which, np.concatenate([unpacked(x) for x in rows["counts"]])).astype(np.int64)[which]
         counts = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
-        return pd.DataFrame({"block": rows["block"], "keys": [packed(k[c >= least]) for k, c in zip(keys, counts)], "counts": [packed(c[c >= least]) for c in counts]})
+        return pd.DataFrame({"block": rows["block"], "keys": [packed(np.diff(k[c >= least], prepend=np.uint64(0))) for k, c in zip(keys, counts)], "counts": [packed(c[c >= least]) for c in counts]})
 
     return add
 
 
 def _grams(longest: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per block and language: grams and their counts; single words with their count in all blocks; the number of words, as the gram without any."""
+        """Per block and language: grams and their counts; single words with their count in all blocks; the number of words, as the phrase without any."""
         for batch in batches:
             for langs, texts, known in zip(*batch.columns):
-                found = Pieces(langs.values, texts.values)
-                keys, totals = (np.concatenate([np.zeros(0, np.uint64), *(unpacked(k[c]) for k in known.as_py() or [])]) for c in ("keys", "counts"))
+                found, known = Pieces(langs.values, texts.values), known.as_py() or []
+                keys = np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(unpacked(k["keys"])) for k in known)])
+                totals = np.concatenate([np.zeros(0, np.uint64), *(unpacked(k["counts"]) for k in known)]).astype(np.int64)
                 order = np.argsort(keys)
                 keys, totals = np.r_[keys[order], np.uint64(0)], totals[order]
-                joined = (keys[np.searchsorted(keys[:-1], found.pairs)] == found.pairs) & (found.pairs != 0)
-                # How many words from each one on hang together, itself included.
-                ends = np.flatnonzero(~joined)
-                size = np.minimum(ends[np.searchsorted(ends, np.arange(len(joined)))] - np.arange(len(joined)) + 1, longest) if len(joined) else np.zeros(0, np.int64)
-                names, data = langs.values.to_pylist(), found.block.data
-                text = lambda i: data[found.found.start[i] : found.found.end[i]].tobytes().lower()
-                rows = []
+                pairs, triples = ((keys[np.searchsorted(keys[:-1], h)] == h) & (h != 0) for h in found.hashes[1:])
+                # A frequent pair goes on for as long as frequent triples follow one another.
+                ends, at = np.r_[np.flatnonzero(~triples), len(triples)], np.arange(len(triples))
+                size = np.where(pairs, np.minimum(ends[np.searchsorted(ends, at)] - at + 2, longest), 1)
+
+                def rows(first: np.ndarray, n: int, count: np.ndarray) -> pa.RecordBatch:
+                    return pa.RecordBatch.from_arrays([langs.values.take(pa.array(found.text[first])), found.phrases(first, n).cast(pa.string()), pa.array(count)], ["lang", "phrase", "n"])
+
                 for n in range(2, longest + 1):
                     at = np.flatnonzero(size == n)
                     if len(at):
-                        _, first, count = np.unique(sequence_hashes(found.words, n)[at], return_index=True, return_counts=True)
-                        rows += [(names[found.text[i]], [text(i + k) for k in range(n)], c) for i, c in zip(at[first].tolist(), count.tolist())]
-                inside = np.flatnonzero(joined | np.r_[False, joined[:-1]])
-                single, first = np.unique(found.words[inside], return_index=True)
-                rows += [(names[found.text[i]], [text(i)], c) for i, c in zip(inside[first].tolist(), totals[np.searchsorted(keys[:-1], single)].tolist())]
-                for name, sizes in pd.Series(np.diff(found.found.bounds)).groupby(pd.Series(names, dtype=object)).sum().items():
-                    rows.append((name, [], sizes))
-                lang, words, n = zip(*rows) if rows else ((), (), ())
-                yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(words, pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array(n, pa.int64())], ["lang", "words", "n"])
+                        _, first, count = np.unique(sequence_hashes(found.hashes[0], n)[at], return_index=True, return_counts=True)
+                        yield rows(at[first], n, count)
+                inside = np.flatnonzero(pairs | np.r_[False, pairs[:-1]][: len(pairs)])
+                single, first = np.unique(found.hashes[0][inside], return_index=True)
+                if len(single):
+                    yield rows(inside[first], 1, totals[np.searchsorted(keys[:-1], single)])
+                count = np.bincount(found.text, minlength=len(langs.values))
+                yield pa.RecordBatch.from_arrays([langs.values, pa.array([""] * len(count), pa.string()), pa.array(count)], ["lang", "phrase", "n"])
 
     return cut
 
@@ -151,14 +172,15 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     stored = written(texts.mapInArrow(_blocked(block_bytes), "block long, langs array<string>, texts array<string>"), "phrase_blocks")
     size = stored.select(F.explode("texts").alias("text")).agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Words and pairs are at most as many as bytes; of usual text, a block sends one for four bytes.
-    groups = size // (4 * GROUP_KEYS) + 1
+    # Of usual text, a block sends about one for three bytes.
+    groups = size // (3 * GROUP_KEYS) + 1
     known = (stored.select("block", "langs", "texts").mapInArrow(_sent(groups), "group long, block long, keys binary, counts binary")
              .groupBy("group").applyInPandas(_frequent(least), "block long, keys binary, counts binary")
              .groupBy("block").agg(F.collect_list(F.struct("keys", "counts")).alias("known")))
-    grams = stored.join(known, "block", "left").select("langs", "texts", "known").mapInArrow(_grams(longest), "lang string, words array<string>, n long")
-    grams = written(grams.groupBy("lang", "words").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-                    .withColumn("n", F.when(F.size("words") == 1, F.col("most")).otherwise(F.col("n"))).drop("most"), "phrase_grams")
+    grams = stored.join(known, "block", "left").select("langs", "texts", "known").mapInArrow(_grams(longest), "lang string, phrase string, n long")
+    words = F.when(F.col("phrase") == "", F.array().cast("array<string>")).otherwise(F.split("phrase", " "))
+    grams = written(grams.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+                    .select("lang", words.alias("words"), F.when(F.size(words) == 1, F.col("most")).otherwise(F.col("n")).alias("n")), "phrase_grams")
     begun = F.explode(F.transform(F.sequence(F.lit(2), F.size("words")), lambda k: F.slice("words", F.lit(1), k)))
     phrases = grams.where(F.size("words") >= 2).select("lang", begun.alias("words"), "n").groupBy("lang", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return written(phrases.unionByName(grams.where(F.size("words") < 2)), "phrase_counts")
