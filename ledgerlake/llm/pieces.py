@@ -34,7 +34,7 @@ from ledgerlake.llm.words import Block, blocks, prefix_hashes, span_hashes
 
 MARKER = "▁"
 #: Bytes of text in a block, and those for which one group of distinct words is made.
-BLOCK_BYTES, GROUP_BYTES = 4 << 20, 32 << 20
+BLOCK_BYTES, GROUP_BYTES = 4 << 20, 16 << 20
 
 
 def read_model(path: str) -> bytes:
@@ -219,8 +219,8 @@ def decoded(tokens: DataFrame, model: bytes, ids_col: str = "ids", text_col: str
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
             column = batch.column(place)
-            ends, ids = column.offsets.to_pylist(), column.values.to_numpy(False).tolist()
-            texts = [library.decode(ids[a:b]) if b > a else "" for a, b in zip(ends, ends[1:])]
+            ends, ids = column.offsets.to_pylist(), column.values.to_numpy(False)
+            texts = [library.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string(), mask=column.is_null().to_numpy(False))], [*batch.schema.names, text_col])
 
     return tokens.mapInArrow(decode, StructType([*tokens.schema.fields, *StructType.fromDDL(f"`{text_col}` string").fields]))
