@@ -1,16 +1,16 @@
 """Phrases whose words occur together far more often than by chance.
 
-Phrases are paths in a graph whose edges are the longest n-grams. A piece of
-text, up to a punctuation mark, is cut further wherever two or three neighbouring
-words are no frequent phrase: no frequent phrase crosses such a place. At each
-word that remains, one gram starts: an edge of five words, or a shorter one at
-the end of its piece. These are counted; a shorter phrase occurs as often as the
-grams that begin with it. A phrase that nearly always continues the same way is a
-part of the longer one, and gives way to it.
-
-Which pairs and triples are frequent is found in blocks of text: each sends its
-distinct ones, as hashes, to where they are added up, and gets the frequent ones
-back. So a frequent word travels once per block.
+Phrases are paths in a graph of words that follow one another. Its nodes are
+phrases of up to three words. They are counted as hashes in blocks of text: each
+block sends its distinct ones to where they are added up, and learns which are
+frequent. So a frequent word travels once per block.
+
+Its edges are the longest grams. A piece of text, up to a punctuation mark, is
+cut further wherever three neighbouring words are no frequent node: no frequent
+phrase crosses such a place. At each word that remains, one gram starts: an edge
+of five words, or a shorter one at the end of its piece. A phrase of four words
+occurs as often as the edges and ends that begin with it. A phrase that nearly
+always continues the same way is a part of the longer one, and gives way to it.
 """
 
 from __future__ import annotations
@@ -45,6 +45,11 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def marked(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes whose lowest two bits tell of how many words they are."""
+    return hashes & ~np.uint64(3) | np.uint64(n)
+
+
 class Pieces:
     """Words of texts with their languages.
 
@@ -68,11 +73,11 @@ class Pieces:
             data.append(LOWER[block.data[~BETWEEN_WORDS[block.data]]])
         words, piece, self.text, sizes, data = map(np.concatenate, (words, piece, text, sizes, data))
         self.strings = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int64)), pa.py_buffer(data)])
-        self.hashes = [words]
+        self.hashes = [marked(words, 1)]
         for n in (2, 3):
             grams = np.zeros(len(words), np.uint64)
             inside = np.flatnonzero(piece[n - 1 :] == piece[: max(len(piece) - n + 1, 0)])
-            grams[inside] = mix(sequence_hashes(words, n) + np.uint64(n))[inside]
+            grams[inside] = marked(mix(sequence_hashes(words, n)[inside]), n)
             self.hashes.append(grams)
 
     def phrases(self, first: np.ndarray, n: int) -> pa.Array:
@@ -120,19 +125,28 @@ def _sent(groups: int):
 
 def _frequent(least: int):
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        """For each block that sent keys to this group: those that are frequent in all blocks together, with their counts."""
+        """For each block that sent keys to this group: the frequent ones that it needs.
+
+        The first block to send a key gets its count. All get the frequent triples, the others with 0 as the count.
+        """
         keys = [np.cumsum(unpacked(x)) for x in rows["keys"]]
-        _, which = np.unique(np.concatenate(keys), return_inverse=True)
+        sent = np.concatenate(keys)
+        _, first, which = np.unique(sent, return_index=True, return_inverse=True)
         total = np.bincount(which, np.concatenate([unpacked(x) for x in rows["counts"]])).astype(np.int64)[which]
-        counts = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
-        return pd.DataFrame({"block": rows["block"], "keys": [packed(np.diff(k[c >= least], prepend=np.uint64(0))) for k, c in zip(keys, counts)], "counts": [packed(c[c >= least]) for c in counts]})
+        owned = np.zeros(len(sent), bool)
+        owned[first] = True
+        needed = (total >= least) & (owned | (sent & np.uint64(3) == 3))
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        parts = [(k[n], t[n]) for k, n, t in zip(keys, np.split(needed, cuts), np.split(np.where(owned, total, 0), cuts))]
+        return pd.DataFrame({"block": rows["block"], "keys": [packed(np.diff(k, prepend=np.uint64(0))) for k, _ in parts], "counts": [packed(t) for _, t in parts]})
 
     return add
 
 
 def _grams(longest: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per block and language: grams and their counts; single words with their count in all blocks; the number of words, as the phrase without any."""
+        """Per block and language: edges and ends with their counts in the block; nodes that this block names, with
+        their count in all blocks; the number of words, as the phrase without any."""
         for batch in batches:
             for langs, texts, known in zip(*batch.columns):
                 found, known = Pieces(langs.values, texts.values), known.as_py() or []
@@ -140,23 +154,27 @@ def _grams(longest: int):
                 totals = np.concatenate([np.zeros(0, np.uint64), *(unpacked(k["counts"]) for k in known)]).astype(np.int64)
                 order = np.argsort(keys)
                 keys, totals = np.r_[keys[order], np.uint64(0)], totals[order]
-                pairs, triples = ((keys[np.searchsorted(keys[:-1], h)] == h) & (h != 0) for h in found.hashes[1:])
-                # A frequent pair goes on for as long as frequent triples follow one another.
-                ends, at = np.r_[np.flatnonzero(~triples), len(triples)], np.arange(len(triples))
-                size = np.where(pairs, np.minimum(ends[np.searchsorted(ends, at)] - at + 2, longest), 1)
 
                 def rows(first: np.ndarray, n: int, count: np.ndarray) -> pa.RecordBatch:
                     return pa.RecordBatch.from_arrays([langs.values.take(pa.array(found.text[first])), found.phrases(first, n).cast(pa.string()), pa.array(count)], ["lang", "phrase", "n"])
 
-                for n in range(2, longest + 1):
+                for n, hashes in enumerate(found.hashes, 1):
+                    place = np.searchsorted(keys[:-1], hashes)
+                    frequent = np.flatnonzero((keys[place] == hashes) & (hashes != 0))
+                    named, first = np.unique(place[frequent], return_index=True)
+                    named, first = named[totals[named] > 0], frequent[first[totals[named] > 0]]
+                    if len(named):
+                        yield rows(first, n, totals[named])
+                # An edge goes on for as long as frequent triples follow one another; the last loop leaves these.
+                triples, at = np.zeros(len(hashes), bool), np.arange(len(hashes))
+                triples[frequent] = True
+                ends = np.r_[np.flatnonzero(~triples), len(triples)]
+                size = np.minimum(ends[np.searchsorted(ends, at)] - at + 2, longest)
+                for n in range(4, longest + 1):
                     at = np.flatnonzero(size == n)
                     if len(at):
                         _, first, count = np.unique(sequence_hashes(found.hashes[0], n)[at], return_index=True, return_counts=True)
                         yield rows(at[first], n, count)
-                inside = np.flatnonzero(pairs | np.r_[False, pairs[:-1]][: len(pairs)])
-                single, first = np.unique(found.hashes[0][inside], return_index=True)
-                if len(single):
-                    yield rows(inside[first], 1, totals[np.searchsorted(keys[:-1], single)])
                 count = np.bincount(found.text, minlength=len(langs.values))
                 yield pa.RecordBatch.from_arrays([langs.values, pa.array([""] * len(count), pa.string()), pa.array(count)], ["lang", "phrase", "n"])
 
@@ -179,11 +197,10 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
              .groupBy("block").agg(F.collect_list(F.struct("keys", "counts")).alias("known")))
     grams = stored.join(known, "block", "left").select("langs", "texts", "known").mapInArrow(_grams(longest), "lang string, phrase string, n long")
     words = F.when(F.col("phrase") == "", F.array().cast("array<string>")).otherwise(F.split("phrase", " "))
-    grams = written(grams.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-                    .select("lang", words.alias("words"), F.when(F.size(words) == 1, F.col("most")).otherwise(F.col("n")).alias("n")), "phrase_grams")
-    begun = F.explode(F.transform(F.sequence(F.lit(2), F.size("words")), lambda k: F.slice("words", F.lit(1), k)))
-    phrases = grams.where(F.size("words") >= 2).select("lang", begun.alias("words"), "n").groupBy("lang", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return written(phrases.unionByName(grams.where(F.size("words") < 2)), "phrase_counts")
+    grams = written(grams.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).select("lang", words.alias("words"), "n"), "phrase_grams")
+    begun = F.explode(F.transform(F.sequence(F.lit(4), F.size("words")), lambda k: F.slice("words", F.lit(1), k)))
+    edges = grams.where(F.size("words") >= 4).select("lang", begun.alias("words"), "n").groupBy("lang", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return written(edges.unionByName(grams.where(F.size("words") <= min(longest, 3))), "phrase_counts")
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = LONGEST, least: int = LEAST_COUNT,
