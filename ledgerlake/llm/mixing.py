@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import read, written
+from ledgerlake.llm.tables import read, unused, written
 
 WEIGHTS = (5, 2, 1)
 #: The mix holds this share of all words; no source is repeated more than ``MOST`` times.
@@ -47,23 +47,25 @@ def with_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     each keeps its probability, but long and short documents balance, and the
     words taken stay near the target. Null texts have size 0. Rows that are
     equal in id and size are interchangeable; an empty table gives an empty mix.
+    A column named ``mix`` is replaced.
     """
-    sized = docs.withColumn("mix_size", F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
-    sources = written(sized.groupBy(F.col(source_col).alias("source")).agg(F.sum("mix_size").alias("source_size"), F.count("*").alias("n")), "mix_sources")
+    mix_size, mix_group, mix_rate, of = (unused(docs, name) for name in ("mix_size", "mix_group", "mix_rate", "mix_source"))
+    sized = docs.withColumn(mix_size, F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
+    sources = written(sized.groupBy(F.col(source_col).alias("source")).agg(F.sum(mix_size).alias("source_size"), F.count("*").alias("n")), "mix_sources")
     targets = written(source_targets(sources.drop("n"), weights, share, most).alias("t").join(sources.alias("s"), F.expr("t.source <=> s.source"))
-                      .select(F.struct("t.source", "t.source_size", "t.target", "s.n").alias("of")), "mix_targets")
-    group = F.pmod(F.xxhash64(id_col), F.ceil(F.col("of.n") / DRAWN_TOGETHER))
-    rate = F.coalesce(F.col("of.target") / F.nullif(F.col("of.source_size"), F.lit(0)), F.lit(0.0))
-    series = Window.partitionBy(source_col, "mix_group").orderBy(F.desc("mix_size"), F.xxhash64(id_col, F.lit(1)), id_col)
-    start = F.pmod(F.xxhash64(source_col, "mix_group", F.lit(2)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+                      .select(F.struct("t.source", "t.source_size", "t.target", "s.n").alias(of)), "mix_targets")
+    group = F.pmod(F.xxhash64(id_col), F.ceil(F.col(f"{of}.n") / DRAWN_TOGETHER))
+    rate = F.coalesce(F.col(f"{of}.target") / F.nullif(F.col(f"{of}.source_size"), F.lit(0)), F.lit(0.0))
+    series = Window.partitionBy(source_col, mix_group).orderBy(F.desc(mix_size), F.xxhash64(id_col, F.lit(1)), id_col)
+    start = F.pmod(F.xxhash64(source_col, mix_group, F.lit(2)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     place = F.row_number().over(series)
-    part = F.col("mix_rate") - F.floor("mix_rate")
+    part = F.col(mix_rate) - F.floor(mix_rate)
     drawn = F.floor(start + place * part) - F.floor(start + (place - 1) * part)
-    return (sized.join(F.broadcast(targets) if targets.count() <= 10_000 else targets, F.col(source_col).eqNullSafe(F.col("of.source")))
-            .withColumn("mix_group", group).withColumn("mix_rate", rate)
-            .withColumn("mix", F.struct(F.col("mix_size").alias("size"), F.col("of.source_size").alias("source_size"), F.col("of.target").alias("target"),
-                                        (F.floor("mix_rate") + drawn).alias("copies")))
-            .drop("mix_size", "mix_group", "mix_rate", "of"))
+    return (sized.join(F.broadcast(targets) if targets.count() <= 10_000 else targets, F.col(source_col).eqNullSafe(F.col(f"{of}.source")))
+            .withColumn(mix_group, group).withColumn(mix_rate, rate)
+            .withColumn("mix", F.struct(F.col(mix_size).alias("size"), F.col(f"{of}.source_size").alias("source_size"), F.col(f"{of}.target").alias("target"),
+                                        (F.floor(mix_rate) + drawn).alias("copies")))
+            .drop(mix_size, mix_group, mix_rate, of))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:

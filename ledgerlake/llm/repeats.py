@@ -1,6 +1,6 @@
 """Removing passages that occur more than once, byte for byte, anywhere in the texts.
 
-Every string of 400 bytes has an *anchor*: the 50-byte span in it that hashes
+Every string of the minimum length has an *anchor*: the 50-byte span in it that hashes
 lowest. Equal strings have equal anchors, so only stretches of text around
 anchors that occur again can hold repeats. Those stretches meet in tiles of
 bounded size. A tile sorts its suffixes and extends rows of the Burrows-Wheeler
@@ -22,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,10 +70,10 @@ def stretches(block: Block, length: int = MIN_BYTES) -> dict[str, np.ndarray]:
             "start": first - block.offsets[text], "strings": last - first + 1, "place": place}
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column(2)):
-            found = stretches(block)
+            found = stretches(block, length)
             rows = pa.array(found.pop("text") + block.first)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, found.values())], ["id", "version", *found])
 
@@ -133,14 +133,14 @@ def repeated_starts(data: np.ndarray, length: int = MIN_BYTES) -> np.ndarray:
     return out
 
 
-def _tile(rows: pd.DataFrame) -> pd.DataFrame:
+def _tile(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Runs of repeated strings in each stretch of a tile."""
     texts = rows["text"].tolist()
     # 0xFF is in no UTF-8 text: strings across it match none within a text, and don't count themselves.
-    flags = repeated_starts(np.frombuffer(b"\xff".join(texts), np.uint8))
+    flags = repeated_starts(np.frombuffer(b"\xff".join(texts), np.uint8), length)
     at = np.r_[0, np.cumsum([len(t) + 1 for t in texts])]
     across = np.zeros(len(flags) + 1, np.int64)
-    np.add.at(across, np.maximum(at[1:] - MIN_BYTES, at[:-1]), 1)
+    np.add.at(across, np.maximum(at[1:] - length, at[:-1]), 1)
     np.add.at(across, np.minimum(at[1:], len(flags)), -1)
     flags &= np.cumsum(across)[:-1] == 0
     edges = np.flatnonzero(np.diff(np.r_[False, flags, False].astype(np.int8)))
@@ -153,22 +153,22 @@ def _tile(rows: pd.DataFrame) -> pd.DataFrame:
 _RUNS = "anchor long, digest long, first long, last long"
 
 
-def _split(large: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(large: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """Strings of large groups: (runs found to repeat, smaller stretches that still need a tile).
 
     Rows hold strings ``first`` to ``last`` of a stretch. They are cut at fixed
     distances from the anchor, so equal strings land in equal parts. All strings
     of a part contain the same middle: parts with other middles are apart.
     """
-    found, small, size = [], [], 1 << (MIN_BYTES.bit_length() - 1)
+    found, small, size = [], [], 1 << (length.bit_length() - 1)
     while not large.isEmpty():
         from_anchor = lambda c: F.floor((F.col(c) - F.col("place")) / size)
         parts = (large.withColumn("part", F.explode(F.sequence(from_anchor("first"), from_anchor("last"))))
                  .withColumn("first", F.greatest("first", F.col("part") * size + F.col("place")))
                  .withColumn("last", F.least("last", (F.col("part") + 1) * size - 1 + F.col("place"))))
-        middle = F.expr(f"substring(text, int((part + 1) * {size} + place - base), {MIN_BYTES + 1 - size})")
+        middle = F.expr(f"substring(text, int((part + 1) * {size} + place - base), {length + 1 - size})")
         parts = (parts.withColumn("group", F.xxhash64("anchor", "part", middle))
-                 .withColumn("text", F.expr(f"substring(text, int(first - base + 1), int(last - first + {MIN_BYTES}))")).withColumn("base", F.col("first")))
+                 .withColumn("text", F.expr(f"substring(text, int(first - base + 1), int(last - first + {length}))")).withColumn("base", F.col("first")))
         parts = written(parts.withColumn("whole", F.xxhash64(F.col("first") - F.col("place"), F.col("last") - F.col("place"), "text")).drop("part"), "repeat_parts")
         groups = written(parts.groupBy("group").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"), F.sum(F.length("text")).alias("bytes"))
                          .where("n > 1"), "repeat_part_groups")
@@ -181,15 +181,15 @@ def _split(large: DataFrame) -> tuple[DataFrame, DataFrame]:
     return reduce(DataFrame.union, found), reduce(DataFrame.union, small)
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     """For rows (id, version, text): ``runs``, an array of (first, last) starts of strings that also start elsewhere."""
-    found = written(docs.mapInArrow(_stretches, "id long, version long, anchor long, digest long, start long, strings long, place long"), "repeat_stretches")
+    found = written(docs.mapInArrow(lambda batches: _stretches(batches, length), "id long, version long, anchor long, digest long, start long, strings long, place long"), "repeat_stretches")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("a"), F.max("digest").alias("b")).where("n > 1")
     again = written(found.join(written(anchors.select("anchor", (F.col("a") != F.col("b")).alias("mixed")), "repeat_anchors"), "anchor"), "repeat_candidates")
     kinds = written(again.groupBy("anchor", "digest").agg(
         F.first("mixed").alias("mixed"), F.count("*").alias("copies"), F.min(F.struct("id", "version", "start", "strings", "place")).alias("one"))
         .select("anchor", "digest", "mixed", "copies", "one.*"), "repeat_kinds")
-    cut = F.expr(f"substring(cast(d.text as binary), int(start + 1), int(strings + {MIN_BYTES - 1}))")
+    cut = F.expr(f"substring(cast(d.text as binary), int(start + 1), int(strings + {length - 1}))")
     texts = written(docs.alias("d").join(kinds.where("mixed").alias("k"), ["id", "version"])
                     .select("anchor", "digest", "copies", "place", "strings", cut.alias("text")), "repeat_texts")
     sizes = written(texts.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes")), "repeat_sizes")
@@ -197,9 +197,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     texts = texts.withColumn("first", F.lit(0).cast("long")).join(sizes, "anchor")
     small = texts.where(F.col("bytes") <= TILE_BYTES).select(F.col("anchor").alias("group"), "anchor", "digest", "first", "text")
     split, rest = _split(texts.where(F.col("bytes") > TILE_BYTES)
-                         .select("anchor", "digest", "place", "first", (F.col("strings") - 1).alias("last"), F.lit(0).cast("long").alias("base"), "text")) if not sizes.where(F.col("bytes") > TILE_BYTES).isEmpty() else (None, None)
+                         .select("anchor", "digest", "place", "first", (F.col("strings") - 1).alias("last"), F.lit(0).cast("long").alias("base"), "text"), length) if not sizes.where(F.col("bytes") > TILE_BYTES).isEmpty() else (None, None)
     tiles = (small if rest is None else small.union(rest)).withColumn("tile", F.pmod(F.xxhash64("group"), F.lit(int(2 * total // TILE_BYTES) + 1)))
-    runs = tiles.groupBy("tile").applyInPandas(_tile, _RUNS)
+    runs = tiles.groupBy("tile").applyInPandas(lambda rows: _tile(rows, length), _RUNS)
     runs = written((runs if split is None else runs.union(split)).groupBy("anchor", "digest").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "repeat_runs")
     # A stretch with several equal copies repeats as a whole.
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("strings") - 1).alias("last")))
@@ -210,7 +210,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return parts.groupBy("id", "version").agg(F.flatten(F.collect_set(shifted)).alias("runs"))
 
 
-def _cut(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], text: int, length: int) -> Iterator[pa.RecordBatch]:
     """Replaces the last column, the runs, by the kept bytes and the removed spans."""
     for batch in batches:
         column = batch.column(batch.num_columns - 1)
@@ -224,7 +224,7 @@ def _cut(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatc
                 edges = np.zeros(0, np.int64)
                 if given[row]:
                     here = slice(bounds[row], bounds[row + 1])
-                    change = np.bincount(first[here], minlength=len(data) + 1) - np.bincount(last[here] + MIN_BYTES, minlength=len(data) + 1)
+                    change = np.bincount(first[here], minlength=len(data) + 1) - np.bincount(last[here] + length, minlength=len(data) + 1)
                     gone = np.cumsum(change)[:-1] > 0
                     edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
                     data = data[~gone]
@@ -235,8 +235,10 @@ def _cut(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([*rest, pa.array(kept, pa.binary()), pa.array(spans, kind)], [*batch.schema.names[:-1], "kept", "removed_spans"])
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``kept``: the text's bytes without any that a repeated 400-byte string covers, and ``removed_spans``.
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MIN_BYTES) -> DataFrame:
+    """``docs`` with ``kept``: the text's bytes without any that a repeated string of ``length`` bytes covers, and ``removed_spans``.
+
+    ``length`` has to be well above 50; shorter ones make more work. Every copy goes, the first one too.
 
     A string repeats if it also starts anywhere else, in the same text or in
     another; overlaps count. All are judged on the texts as given. Spans are
@@ -246,17 +248,22 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.drop("kept", "removed_spans")
     keyed = docs.withColumns({"repeat_id": F.coalesce(F.col(id_col).cast("long"), F.lit(-1 << 63)), "repeat_version": F.xxhash64(text_col)})
-    runs = written(repeated_runs(keyed.select(F.col("repeat_id").alias("id"), F.col("repeat_version").alias("version"), F.col(text_col).alias("text")))
+    runs = written(repeated_runs(keyed.select(F.col("repeat_id").alias("id"), F.col("repeat_version").alias("version"), F.col(text_col).alias("text")), length)
                    .withColumnsRenamed({"id": "repeat_id", "version": "repeat_version", "runs": "repeat_runs"}), "repeat_documents")
     rows = keyed.join(runs, ["repeat_id", "repeat_version"], "left").select(*docs.columns, "repeat_runs")
     added = StructType.fromDDL("kept binary, removed_spans array<struct<first:bigint,end:bigint>>")
     text = docs.columns.index(text_col)
-    return rows.mapInArrow(lambda batches: _cut(batches, text), StructType([*docs.schema.fields, *added.fields]))
+    return rows.mapInArrow(lambda batches: _cut(batches, text, length), StructType([*docs.schema.fields, *added.fields]))
+
+
+def kept_text(kept: str = "kept") -> Column:
+    """The kept bytes as text. Halves of characters at the edges of a cut go."""
+    return F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\uFFFD"), F.lit(""))
 
 
 def repeated_passages(spark, root: str) -> DataFrame:
-    """What every document loses when repeated passages are removed, and a digest of what it keeps."""
+    """What every document loses when repeated passages are removed, and what it keeps."""
     cut = without_repeats(read(spark, root, "documents").select("doc_id", "text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).cast("long").alias("n_removed"),
-                      F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), kept_text().alias("text"))

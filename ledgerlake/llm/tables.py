@@ -12,6 +12,13 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once under the session's shared folder and read back.
 

@@ -32,7 +32,7 @@ def rows():
 @pytest.fixture(scope="module")
 def docs(spark, rows):
     # Columns named like those that operators add must do no harm.
-    return spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, source string, n long, kept string").repartition(3)
+    return spark.createDataFrame([(*r, 1, "x", "y") for r in rows], "doc_id long, text string, source string, of long, kept string, mix_size string").repartition(3)
 
 
 @pytest.mark.parametrize("tile_rows", [2000, 2])
@@ -53,28 +53,48 @@ def test_corpus_keeps_one_of_rows_that_arrive_again(spark):
     rng = random.Random(11)
     a, b, c, d, e = (" ".join(rng.choice(WORDS) for _ in range(150)) for _ in range(5))
     rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (3, c), (2, c + " more"), (4, d), (4, e), (5, ""), (5, "")]
-    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+    docs = spark.createDataFrame([(i, t, len(t), "x") for i, t in rows], "doc_id long, text string, n_chars long, row string").repartition(3)
     kept = corpus_pipeline.without_repeated_passages(spark, corpus_pipeline.one_of_each(spark, docs, ""), "")
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (0, b), (2, c + " more"), (4, d), (4, e), (5, "")])
 
 
-@pytest.mark.parametrize("tile_bytes", [1 << 20, 900])
-def test_repeats(docs, rows, monkeypatch, tile_bytes):
+@pytest.mark.parametrize("tile_bytes, length", [(1 << 20, 400), (900, 400), (1 << 20, 250), (900, 250)])
+def test_repeats(docs, rows, monkeypatch, tile_bytes, length):
     monkeypatch.setattr(repeats, "TILE_BYTES", tile_bytes)
     texts = {i: (t or "").encode() for i, t, _ in rows}
-    n = Counter(t[k : k + 400] for t in texts.values() for k in range(len(t) - 399))
+    n = Counter(t[k : k + length] for t in texts.values() for k in range(len(t) - length + 1))
     want = {}
     for i, t in texts.items():
         gone = np.zeros(len(t), bool)
-        for k in range(len(t) - 399):
-            if n[t[k : k + 400]] > 1:
-                gone[k : k + 400] = True
+        for k in range(len(t) - length + 1):
+            if n[t[k : k + length]] > 1:
+                gone[k : k + length] = True
         want[i] = np.frombuffer(t, np.uint8)[~gone].tobytes()
-    got = repeats.without_repeats(docs).collect()
+    got = repeats.without_repeats(docs, length=length).collect()
     assert {r.doc_id: bytes(r.kept) for r in got} == want
     assert all(sum(s.end - s.first for s in r.removed_spans) == len(texts[r.doc_id]) - len(want[r.doc_id]) for r in got)
 
 
+def test_corpus_loses_passages_of_few_words(spark):
+    rng = random.Random(12)
+    make = lambda n: " ".join(rng.choice(WORDS) for _ in range(n))
+    passage, rest = make(55), [make(80) for _ in range(3)]
+    assert len(passage) < 400
+    # What stands before the passage differs, else it would repeat as well.
+    docs = spark.createDataFrame([(i, f"{r}{i} {passage}", 0) for i, r in enumerate(rest)], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.without_repeated_passages(spark, docs, "")
+    assert sorted((r.doc_id, r.text, r.n_chars) for r in kept.collect()) == [(i, f"{r}{i}", len(r) + 1) for i, r in enumerate(rest)]
+
+
+def test_corpus_loses_benchmark_items_in_documents_without_id(spark, tmp_path):
+    item = "In the morning train number 7 carries 250 kg of coal from Leeds towards the harbour where Mary counts 7 sacks"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"before it {item} after", 1), (None, "nothing of the kind", 2), (3, None, 3), (4, item, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_hash int")
+    kept = corpus_pipeline.without_benchmark_items(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[2]) == rows[1:3]
+
+
 def test_repeated_starts():
     rng = np.random.default_rng(5)
     for length in (16, 21, 48):
