@@ -58,7 +58,8 @@ class Pieces:
 
     def __init__(self, langs: pa.Array, texts: pa.Array):
         names = next(blocks(langs, 1 << 62))
-        lang = span_hashes(prefix_hashes(names.data), names.offsets[:-1], names.offsets[1:])
+        # Mixed once more: the word "en" in a text in "de" is not the word "de" in one in "en".
+        lang = mix(span_hashes(prefix_hashes(names.data), names.offsets[:-1], names.offsets[1:]) + np.uint64(1))
         words, piece, text, data, sizes, pieces = [], [], [], [], [], 0
         for block in blocks(texts, 1 << 19):
             found = Words(block, ~BETWEEN_WORDS[block.data])

@@ -13,7 +13,7 @@ import pytest
 
 from ledgerlake.llm import collocations, resampling
 
-WORDS = ["a", "bo", "Cy", "naïve", "7", "x-y", "the", "of"]
+WORDS = ["a", "bo", "Cy", "naïve", "7", "x-y", "the", "of", "de", "en"]
 
 
 @pytest.fixture(scope="module")
