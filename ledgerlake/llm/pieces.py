@@ -217,7 +217,8 @@ def decoded(tokens: DataFrame, model: bytes, ids_col: str = "ids", text_col: str
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for batch in batches:
+        # A part at a time: a batch can hold thousands of long texts.
+        for batch in (b.slice(a, 200) for b in batches for a in range(0, len(b), 200)):
             column = batch.column(place)
             ends, ids = column.offsets.to_pylist(), column.values.to_numpy(False)
             texts = [library.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends, ends[1:])]
