@@ -53,6 +53,12 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+def capitalised(c: Column) -> Column:
+    """Lower case, with a capital at the start and after each blank or ASCII punctuation mark but the apostrophe: ``Uk.Obie.Fps``."""
+    words = F.split(F.lower(c), r"(?<=[\s\p{Punct}&&[^']])")
+    return F.array_join(F.transform(words, lambda w: F.concat(F.upper(F.left(w, F.lit(1))), F.substr(w, F.lit(2)))), "")
+
+
 def flag(condition: Column) -> Column:
     """1 when the condition is true, else 0 (false and NULL both give 0)."""
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))

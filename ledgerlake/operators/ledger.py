@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.balance import with_cleared_balance
+from ledgerlake.functions.text import capitalised
 from ledgerlake.functions.times import ntz
 from ledgerlake.operators.joins import lookup_join
 from ledgerlake.operators.settings import DEFAULT_SETTINGS, HouseSettings
@@ -71,78 +72,52 @@ def enrich_ledger(txns: DataFrame, txn_types: DataFrame, accounts: DataFrame, ho
     return txns.join(looked_up.drop("transaction_id", "account_id"), "txn_key", "left")
 
 
+# Transaction types by who stands in the description. Bank transfers name the other party of a debit or a credit.
+PAID_OUT = ["DOMESTIC_TRANSFER", "OWN_ACCOUNT_TRANSFER", "DIRECT_DEBIT", "CROSSBORDER_TRANSFER"]
+PAID_IN = [*PAID_OUT, "DOMESTIC_TRANSFER_REFUND", "INTERNAL_BOOK_TRANSFER", "REWARD"]
+# Card corrections name the merchant with the reference.
+CARD_CORRECTIONS = ["CASH_WITHDRAWAL_REVERSAL", "CARD_TRANSACTION_REVERSAL", "CARD_TRANSACTION_REFUND"]
+# All of these have the merchant's name only.
+MERCHANT_ONLY = [
+    "DOMESTIC_TRANSFER_REVERSAL", "DIRECT_DEBIT_REFUND", "DIRECT_DEBIT_REFUND_REVERSAL", "CARD_TO_CARD_TRANSFER",
+    "CARD_TRANSACTION", "CARD_TRANSACTION_REFUND_REVERSAL", "CASH_DEPOSIT_REVERSAL", "CASH_WITHDRAWAL", "CASH_ADVANCE",
+    "DIRECT_DEBIT_REVERSAL", "BRANCH_DEPOSIT", "BRANCH_WITHDRAWAL", "CHEQUE_DEPOSIT", "CHEQUE_REVERSAL",
+    "SEPA_DIRECT_DEBIT", "SEPA_TRANSFER", "CROSSBORDER_DIRECT_DEBIT", "FEE_REVERSAL",
+]
+
+
+def labelled(party: Column, info: Column, alone: str) -> Column:
+    """``party ref: info``; one of them if the other is missing, with ``alone`` before a mere ``info``."""
+    return F.coalesce(F.concat(party, F.coalesce(F.concat(F.lit(" ref: "), info), F.lit(""))), F.concat(F.lit(alone), info))
+
+
 def description(settings: HouseSettings = DEFAULT_SETTINGS) -> Column:
-    """Readable description of a ledger row by 25 ordered rules; NULL when none applies."""
-    t = F.col("type")
-    cdi = F.col("credit_debit_indicator")
-    info = F.col("transaction_information")
-    creditor = F.col("creditor_name")
-    debtor = F.col("debtor_name")
-    merchant = F.col("merchant_name")
-    debit, credit = cdi == "DEBIT", cdi == "CREDIT"
-    held = "MIGRATION_CHAPS_HELD_ADJUSTMENT"
-    fee_marker = settings.fee_marker
-
-    arms: list[tuple[Column, Column]] = []
-
-    def add(cond, value):
-        arms.append((cond, value))
-
-    outgoing = t.isin("DOMESTIC_TRANSFER", "OWN_ACCOUNT_TRANSFER", "DIRECT_DEBIT", "CROSSBORDER_TRANSFER") & debit
-    add(outgoing & creditor.isNotNull() & info.isNotNull(), F.concat(creditor, F.lit(" ref: "), info))
-    add(outgoing & creditor.isNotNull() & info.isNull(), creditor)
-    add(outgoing & creditor.isNull() & info.isNotNull(), F.concat(F.lit("ref:"), info))
-
-    incoming_types = ["DOMESTIC_TRANSFER", "DOMESTIC_TRANSFER_REFUND", "OWN_ACCOUNT_TRANSFER",
-                      "INTERNAL_BOOK_TRANSFER", "DIRECT_DEBIT", "CROSSBORDER_TRANSFER", "REWARD"]
-    incoming = t.isin(*incoming_types) & credit
-    add(incoming & debtor.isNotNull() & info.isNotNull(), F.concat(debtor, F.lit(" ref: "), info))
-    add(incoming & debtor.isNotNull() & info.isNull(), debtor)
-    # Acquirer settlements take only the info-only arm.
-    incoming_info = t.isin(*incoming_types, "ACQUIRER_SETTLEMENT") & credit
-    add(incoming_info & debtor.isNull() & info.isNotNull(), F.concat(F.lit("ref:"), info))
-
-    add(t == "DOMESTIC_TRANSFER_REFUND", F.lit("Faster payment refund"))
-
-    book_debit = (t == "INTERNAL_BOOK_TRANSFER") & debit
-    not_fee = ~info.contains(fee_marker)
-    add(book_debit & info.contains(fee_marker), info)
-    add(book_debit & creditor.isNotNull() & info.isNotNull() & not_fee, F.concat(creditor, F.lit(" ref: "), info))
-    # NULL info cannot also fail to contain the marker: this arm never fires.
-    add(book_debit & creditor.isNotNull() & info.isNull() & not_fee, creditor)
-    add(book_debit & creditor.isNull() & info.isNotNull() & not_fee, F.concat(F.lit("ref:"), info))
-
-    add(t == "FEE", F.lit("Fees: Bank transfer AND Direct Debit for last month (20p per transaction)"))
-
-    adjustment = t == "ADJUSTMENT"
-    add(adjustment & debit & (info == held), F.lit("CHAPS payment held"))
-    add(adjustment & debit & (info != held), F.lit(f"{settings.brand_title} debit"))
-    add(adjustment & credit & (info == held), F.lit("CHAPS payment released"))
-    add(adjustment & credit & (info != held), F.lit(f"{settings.brand_title} credit"))
-
-    reversal = t.isin("CASH_WITHDRAWAL_REVERSAL", "CARD_TRANSACTION_REVERSAL", "CARD_TRANSACTION_REFUND")
-    add(reversal & merchant.isNotNull() & info.isNotNull(), F.concat(merchant, F.lit(" ref: "), info))
-    add(reversal & merchant.isNotNull() & info.isNull(), merchant)
-    add(reversal & merchant.isNull() & info.isNotNull(), F.concat(F.lit(" ref: "), info))
-
-    charge = (t == "CARD_TRANSACTION_CHARGE") & debit
-    add(charge & merchant.isNotNull() & info.isNotNull(), F.concat(merchant, F.lit(" ref: "), info))
-    add(charge & merchant.isNotNull() & info.isNull(), merchant)
-    add(charge & merchant.isNull() & info.isNotNull(), F.concat(F.lit(" ref: "), info))
-
-    add((t == "CASH_DEPOSIT") & credit, F.initcap(F.replace(F.col("local_instrument"), F.lit("_"), F.lit(" "))))
-    add(t.isin("INTEREST", "INTEREST_REVERSAL"), info)
-    add(t.isin(
-        "DOMESTIC_TRANSFER_REVERSAL", "DIRECT_DEBIT_REFUND", "DIRECT_DEBIT_REFUND_REVERSAL", "CARD_TO_CARD_TRANSFER",
-        "CARD_TRANSACTION", "CARD_TRANSACTION_REFUND_REVERSAL", "CASH_DEPOSIT_REVERSAL", "CASH_WITHDRAWAL",
-        "CASH_ADVANCE", "DIRECT_DEBIT_REVERSAL", "BRANCH_DEPOSIT", "BRANCH_WITHDRAWAL", "CHEQUE_DEPOSIT",
-        "CHEQUE_REVERSAL", "SEPA_DIRECT_DEBIT", "SEPA_TRANSFER", "CROSSBORDER_DIRECT_DEBIT", "FEE_REVERSAL",
-    ), merchant)
-
-    expr = F.when(*arms[0])
-    for cond, value in arms[1:]:
-        expr = expr.when(cond, value)
-    return expr
+    """Readable description of a ledger row; NULL where nothing is known.
+
+    Transfers and card corrections tell the other party and the reference. Fees
+    and adjustments have a text of their own. Everything else tells the merchant.
+    """
+    kind, info = F.col("type"), F.col("transaction_information")
+    debit, credit = F.col("credit_debit_indicator") == "DEBIT", F.col("credit_debit_indicator") == "CREDIT"
+    creditor, debtor, merchant = F.col("creditor_name"), F.col("debtor_name"), F.col("merchant_name")
+
+    # Between a customer's accounts: fee texts speak for themselves, and the reference is required.
+    booked = F.when(info.contains(settings.fee_marker), info).when(info.isNotNull(), labelled(creditor, info, "ref:"))
+    party = (F.when(kind.isin(PAID_OUT) & debit, labelled(creditor, info, "ref:"))
+             .when(kind.isin(PAID_IN) & credit, labelled(debtor, info, "ref:"))
+             .when((kind == "ACQUIRER_SETTLEMENT") & credit & debtor.isNull(), F.concat(F.lit("ref:"), info))
+             .when((kind == "INTERNAL_BOOK_TRANSFER") & debit, booked)
+             .when(kind.isin(CARD_CORRECTIONS) | (kind == "CARD_TRANSACTION_CHARGE") & debit, labelled(merchant, info, " ref: "))
+             .when(kind.isin(MERCHANT_ONLY), merchant))
+    held = info == "MIGRATION_CHAPS_HELD_ADJUSTMENT"
+    adjusted = (F.when(debit, F.when(held, "CHAPS payment held").when(~held, f"{settings.brand_title} debit"))
+                .when(credit, F.when(held, "CHAPS payment released").when(~held, f"{settings.brand_title} credit")))
+    own = (F.when(kind == "DOMESTIC_TRANSFER_REFUND", "Faster payment refund")
+           .when(kind == "FEE", "Fees: Bank transfer AND Direct Debit for last month (20p per transaction)")
+           .when(kind == "ADJUSTMENT", adjusted)
+           .when((kind == "CASH_DEPOSIT") & credit, capitalised(F.replace(F.col("local_instrument"), F.lit("_"), F.lit(" "))))
+           .when(kind.isin("INTEREST", "INTEREST_REVERSAL"), info))
+    return F.coalesce(party, own)
 
 
 def build_ledger(raw: DataFrame, txn_types: DataFrame, accounts: DataFrame, as_of=None,

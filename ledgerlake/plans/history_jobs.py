@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import checks as CK
 from ledgerlake.operators import history as H
 from ledgerlake.operators.cleared import CLEARED_KEY, build_presentation
+from ledgerlake.operators.payments import recurring_payments
 from ledgerlake.plans.cleared_jobs import CLEARED_OUT, cleared_build_job, cleared_incremental_job, refreshed_table
 from ledgerlake.plans.common import AS_OF
 from ledgerlake.sources import load
@@ -27,6 +28,11 @@ def customer_funds_daily_job(spark: SparkSession, root: str) -> DataFrame:
     return H.daily_funds(load(spark, root, "wallet_txns"))
 
 
+def recurring_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that companies make at regular intervals, and when each is due next."""
+    return recurring_payments(load(spark, root, "wallet_txns"))
+
+
 def refresh_drift_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleared transactions on which the incremental refresh and a full rebuild disagree."""
     compared = [c for c in CLEARED_OUT if c != "inserted_at"]

@@ -14,9 +14,10 @@ from ledgerlake.functions.balance import with_cleared_balance
 from ledgerlake.operators import incremental as INC
 from ledgerlake.operators import lookups as LK
 from ledgerlake.operators.ledger import build_ledger, description, enrich_ledger, latest_txns
-from ledgerlake.plans.common import AS_OF, SPLIT, hot_keys, inputs, ledger_table, materialize
+from ledgerlake.plans.common import AS_OF, SPLIT, hot_keys, inputs, ledger_rows, ledger_table
 from ledgerlake.session import run_dir
 from ledgerlake.sources import load
+from ledgerlake.sources.filetable import create_table, upsert_table
 from ledgerlake.sources.sinks import write_table
 
 LEDGER_OUT = ["txn_key", "account_id", "amount_amount", "transaction_id", "status", "transaction_loaded_at",
@@ -74,35 +75,34 @@ def split_runs(spark: SparkSession, root: str, job: str, as_of1=SPLIT, as_of2=AS
 
 
 def keyed_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the post-split ledger batch into the pre-split ledger by txn_key."""
+    """Merge the post-split ledger batch into the pre-split ledger by txn_key, rewriting only files that hold its keys."""
     target, batch, work = split_runs(spark, root, "keyed_upsert")
-    merged = INC.upsert(target, batch, "txn_key")
-    return materialize(merged, f"{work}/target_v2").select(*LEDGER_OUT)
+    create_table(target, f"{work}/ledger", "txn_key")
+    return upsert_table(f"{work}/ledger", batch, "txn_key", 1).select(*LEDGER_OUT)
+
+
+def until_split(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The inputs as they were at the split."""
+    return t | {"wallet_txns": t["wallet_txns"].where(F.col("transaction_loaded_at") <= SPLIT)}
 
 
 def high_water_mark_job(spark: SparkSession, root: str) -> DataFrame:
     """Newest load time in a ledger built from rows loaded up to the split."""
     t = inputs(spark, root, ("wallet_txns", "txn_types", "accounts"))
-    raw = t["wallet_txns"].where(F.col("transaction_loaded_at") <= SPLIT)
-    target = ledger_table(spark, t, run_dir(spark, "high_water_mark"), SPLIT, raw=raw)
-    return INC.high_water_mark(target)
+    return INC.high_water_mark(ledger_rows(until_split(t), SPLIT))
 
 
 def new_rows_since_mark_job(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows loaded strictly after that ledger's high-water mark (repeats kept)."""
     t = inputs(spark, root, ("wallet_txns", "txn_types", "accounts"))
-    raw = t["wallet_txns"]
-    target = ledger_table(spark, t, run_dir(spark, "new_rows_since_mark"), SPLIT,
-                          raw=raw.where(F.col("transaction_loaded_at") <= SPLIT))
-    return INC.new_rows(raw, target).select(*RAW_OUT, "synced_at")
+    return INC.new_rows(t["wallet_txns"], ledger_rows(until_split(t), SPLIT)).select(*RAW_OUT, "synced_at")
 
 
 def clearing_lookback_job(spark: SparkSession, root: str) -> DataFrame:
     """Positive card debits loaded within seven days before the run: the incremental clearing input."""
     t = inputs(spark, root, ("wallet_txns", "txn_types", "accounts"))
-    ledger = ledger_table(spark, t, run_dir(spark, "clearing_lookback"), AS_OF)
     since = INC.lookback_start(AS_OF, 7)
-    return LK.clearing_debits(ledger, since).select("txn_key", "transaction_reference", "transaction_loaded_at")
+    return LK.clearing_debits(ledger_rows(t, AS_OF), since).select("txn_key", "transaction_reference", "transaction_loaded_at")
 
 
 def ledger_incremental_job(spark: SparkSession, root: str) -> DataFrame:

@@ -88,9 +88,19 @@ def test_description_arms(spark):
         {"type": "DOMESTIC_TRANSFER_REFUND", "credit_debit_indicator": "DEBIT"},
         {"type": "FX_TRANSFER", "credit_debit_indicator": "DEBIT", "merchant_name": "m"},
         {"type": "CARD_TRANSACTION", "credit_debit_indicator": "DEBIT", "merchant_name": "Cafe"},
+        {"type": "CASH_DEPOSIT", "credit_debit_indicator": "CREDIT", "local_instrument": "UK.OBIE.FPS"},
+        {"type": "REWARD", "credit_debit_indicator": "CREDIT", "debtor_name": "House", "transaction_information": "May"},
+        {"type": "INTERNAL_BOOK_TRANSFER", "credit_debit_indicator": "DEBIT", "creditor_name": "Pot", "transaction_information": "May"},
+        {"type": "FEE"}, {"type": "INTEREST", "transaction_information": "2 %"},
+        {"type": "ADJUSTMENT", "credit_debit_indicator": "CREDIT", "transaction_information": "x"},
+        {"type": "CARD_TRANSACTION_CHARGE", "credit_debit_indicator": "DEBIT", "merchant_name": "Shop", "transaction_information": "9"},
+        {"type": "CARD_TRANSACTION_CHARGE", "credit_debit_indicator": "CREDIT", "merchant_name": "Shop"},
+        {"type": "DOMESTIC_TRANSFER_REFUND", "credit_debit_indicator": "CREDIT", "debtor_name": "Acme"},
     ])
     assert got == ["Acme ref: 42", "Acme", "ref:42", None, " ref: 42", None, None, "ref:7", "Post Office",
-                   "house fees 12", "CHAPS payment held", None, "Faster payment refund", None, "Cafe"]
+                   "house fees 12", "CHAPS payment held", None, "Faster payment refund", None, "Cafe",
+                   "Uk.Obie.Fps", "House ref: May", "Pot ref: May", "Fees: Bank transfer AND Direct Debit for last month (20p per transaction)",
+                   "2 %", "House credit", "Shop ref: 9", None, "Acme"]
 
 
 def test_build_ledger_columns_and_balance_rows(spark):
