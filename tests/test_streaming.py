@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -16,7 +17,7 @@ from ledgerlake.plans.common import inputs
 from ledgerlake.sources.sinks import latest_version, read_version, version_path, write_version
 from ledgerlake.sources.tables import SCHEMAS
 from ledgerlake.streaming.upserts import (cleared_batch_writer, ledger_batch_writer, run_cleared_stream,
-                                          run_ledger_stream)
+                                          run_ledger_stream, streamed_ledger)
 
 AS_OF = dt.datetime(2025, 7, 1)
 KEY_COLS = ["txn_key", "transaction_loaded_at", "status", "tis_transaction_type", "account_number",
@@ -34,7 +35,8 @@ def _split_by_load_time(raw, folder):
     return [f"{folder}/part{i}" for i in range(3)]
 
 
-def test_ledger_stream_with_restart_equals_full_build(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("batches_per_merge", [2, 20])
+def test_ledger_stream_with_restart_equals_full_build(spark, data_dir, tmp_path, batches_per_merge):
     t = inputs(spark, f"{data_dir}/sf0.001")
     parts = _split_by_load_time(t["wallet_txns"], str(tmp_path / "parts"))
     source = tmp_path / "incoming"
@@ -43,18 +45,22 @@ def test_ledger_stream_with_restart_equals_full_build(spark, data_dir, tmp_path)
     # First run sees only the newest file, then stops; the restart picks up the rest.
     first = spark.read.parquet(parts[0])
     first.write.parquet(str(source / "a"))
-    run_ledger_stream(spark, str(source / "*"), SCHEMAS["wallet_txns"], table, checkpoint, t, files_per_batch=1)
+    run_ledger_stream(spark, str(source / "*"), SCHEMAS["wallet_txns"], table, checkpoint, t, files_per_batch=1,
+                      batches_per_merge=batches_per_merge)
     for i, p in enumerate(parts[1:], start=1):
         spark.read.parquet(p).write.parquet(str(source / f"b{i}"))
     result = run_ledger_stream(spark, str(source / "*"), SCHEMAS["wallet_txns"], table, checkpoint, t,
-                               files_per_batch=1)
+                               files_per_batch=1, batches_per_merge=batches_per_merge)
+    # Each batch writes its own rows; all are merged on reading, or after two batches.
+    assert sum(read_version(spark, table, v).count() for v in range(3)) >= result.count() > read_version(spark, table).count()
+    assert (latest_version(spark, f"{table}/merged") is None) == (batches_per_merge == 20)
     full = build_ledger(t["wallet_txns"], t["txn_types"], t["accounts"], AS_OF)
     assert rows_of(result.select(*KEY_COLS)) == rows_of(full.select(*KEY_COLS))
     # A replayed batch changes nothing.
     last = latest_version(spark, table)
-    before = rows_of(read_version(spark, table))
+    before = rows_of(streamed_ledger(spark, table))
     ledger_batch_writer(spark, table, t)(spark.read.parquet(parts[2]), last)
-    assert rows_of(read_version(spark, table)) == before
+    assert rows_of(streamed_ledger(spark, table)) == before
 
 
 def test_cleared_stream_equals_cleared_build(spark, data_dir, tmp_path):
