@@ -113,13 +113,15 @@ def _column(values, kind: pa.DataType) -> pa.Array:
 
 
 def encoded(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",
-            block_bytes: int = BLOCK_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
+            decoded_col: str | None = None, block_bytes: int = BLOCK_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``id_col`` and ``ids`` for each row of ``docs``: its text's tokens as the library's ``encode`` gives them.
 
     ``model`` comes from :func:`read_model`. There are no begin or end ids and no
     sampling. Null and empty texts have no tokens. ``docs`` is read twice and
     must give its rows in the same order each time, as a stored table does;
-    where it does not, the job fails rather than mix up words.
+    where it does not, the job fails rather than mix up words. With
+    ``decoded_col``, that column has the text which the ids stand for, as
+    :func:`decoded` gives it, without another pass over the tokens.
     """
     # A marker in the text itself means a space to the model.
     texts = docs.select(F.col(id_col), F.replace(F.col(text_col), F.lit(MARKER), F.lit(" ")).alias("text"))
@@ -187,9 +189,10 @@ def encoded(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
              .repartition("group").sortWithinPartitions("group")
              .mapInArrow(segment, "block long, digest long, group long, sizes binary, ids binary")
              .groupBy("block", "digest").agg(F.sort_array(F.collect_list(F.struct("group", "sizes", "ids"))).alias("known")))
+    finish = joined if decoded_col is None else lambda batches: _texts(joined(batches), model, 1, decoded_col)
     return (texts.mapInArrow(sequences, f"block long, digest long, rows array<{kind}>, words binary, numbers binary, dealt binary")
             .join(known, ["block", "digest"], "left").select("rows", "words", "numbers", "dealt", "known")
-            .mapInArrow(joined, f"`{id_col}` {kind}, ids array<int>"))
+            .mapInArrow(finish, f"`{id_col}` {kind}, ids array<int>" + (f", `{decoded_col}` string" if decoded_col else "")))
 
 
 def _tokens(rows: pa.Array, bounds: np.ndarray, numbers: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.ndarray,
@@ -207,6 +210,17 @@ def _tokens(rows: pa.Array, bounds: np.ndarray, numbers: np.ndarray, first: np.n
         a = b
 
 
+def _texts(batches: Iterator[pa.RecordBatch], model: bytes, place: int, text_col: str) -> Iterator[pa.RecordBatch]:
+    """Adds the text that the ids in column number ``place`` stand for."""
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    # A part at a time: a batch can hold thousands of long texts.
+    for batch in (b.slice(a, 200) for b in batches for a in range(0, len(b), 200)):
+        column = batch.column(place)
+        ends, ids = column.offsets.to_pylist(), column.values.to_numpy(False)
+        texts = [library.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends, ends[1:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string(), mask=column.is_null().to_numpy(False))], [*batch.schema.names, text_col])
+
+
 def decoded(tokens: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``tokens`` with ``text_col``: the text that the library's ``decode`` makes of ``ids_col``; none for null.
 
@@ -214,17 +228,7 @@ def decoded(tokens: DataFrame, model: bytes, ids_col: str = "ids", text_col: str
     """
     tokens = tokens.drop(text_col)
     place = tokens.columns.index(ids_col)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        # A part at a time: a batch can hold thousands of long texts.
-        for batch in (b.slice(a, 200) for b in batches for a in range(0, len(b), 200)):
-            column = batch.column(place)
-            ends, ids = column.offsets.to_pylist(), column.values.to_numpy(False)
-            texts = [library.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string(), mask=column.is_null().to_numpy(False))], [*batch.schema.names, text_col])
-
-    return tokens.mapInArrow(decode, StructType([*tokens.schema.fields, *StructType.fromDDL(f"`{text_col}` string").fields]))
+    return tokens.mapInArrow(lambda batches: _texts(batches, model, place, text_col), StructType([*tokens.schema.fields, *StructType.fromDDL(f"`{text_col}` string").fields]))
 
 
 def document_tokens(spark, root: str, model: str | None = None) -> DataFrame:
@@ -233,6 +237,6 @@ def document_tokens(spark, root: str, model: str | None = None) -> DataFrame:
     ``model`` is the path of the model file; by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     data = read_model(model or f"{environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    tokens = decoded(encoded(read(spark, root, "documents"), data), data)
+    tokens = encoded(read(spark, root, "documents"), data, decoded_col="text")
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                          F.sha2("text", 256).alias("decoded_sha256"))

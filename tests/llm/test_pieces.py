@@ -32,7 +32,8 @@ def test_tokens_and_texts(spark, model, sizes):
     tokens = pieces.encoded(docs, model, **sizes)
     assert sorted(((r.doc_id, r.ids) for r in tokens.collect()), key=order) == want
     back = pieces.decoded(tokens.withColumn("text", tokens.doc_id), model)
-    assert sorted(((r.doc_id, r.ids, r.text) for r in back.collect()), key=order) == [(i, ids, library.decode(ids)) for i, ids in want]
+    for texts in (back, pieces.encoded(docs, model, decoded_col="text", **sizes)):
+        assert sorted(((r.doc_id, r.ids, r.text) for r in texts.collect()), key=order) == [(i, ids, library.decode(ids)) for i, ids in want]
 
 
 def test_no_rows_and_null_tokens(spark, model):
