@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.balance import cleared_elements, reported_amount
 from ledgerlake.operators.ledger import latest_txns
 from ledgerlake.operators.settings import DEFAULT_SETTINGS, HouseSettings
+from ledgerlake.sources.sinks import written
 
 
 def status_intervals(raw: DataFrame) -> DataFrame:
@@ -48,6 +49,17 @@ def missed_loads(raw: DataFrame, every: str = "1 hour", offset: str = "30 minute
         F.when(F.col("held_loaded_at").isNull(), "missing").otherwise("stale").alias("outcome"))
 
 
+def _reported_balances(raw: DataFrame, settings: HouseSettings, *more: str) -> DataFrame:
+    """Cleared rows of an account, by booking time, with the first cleared balance that each reports, if any."""
+    columns = ["account_id", "txn_key", "booking_date_time", *more]
+    rows = latest_txns(raw.select("transaction_loaded_at", "status", "issuer", "balance", *columns))
+    rows = rows.where((F.col("status") == "CLEARED") & (F.col("issuer") == settings.issuer)
+                      & F.col("account_id").isNotNull() & F.col("booking_date_time").isNotNull())
+    element = F.get(F.filter(cleared_elements(F.col("balance")), lambda e: reported_amount(e).isNotNull()), F.lit(0))
+    return rows.select(*columns, element.alias("e")).select(
+        *columns, F.col("e.amount.currency").alias("currency"), reported_amount(F.col("e")).alias("balance"))
+
+
 def daily_funds(raw: DataFrame, settings: HouseSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per currency and day, the sum of all accounts' latest reported cleared balances.
 
@@ -55,12 +67,7 @@ def daily_funds(raw: DataFrame, settings: HouseSettings = DEFAULT_SETTINGS) -> D
     ordered by time. A day's total then changes by what these balances add and
     what they replace, and holds until the next change.
     """
-    rows = latest_txns(raw.select("txn_key", "transaction_loaded_at", "status", "issuer", "account_id", "booking_date_time", "balance"))
-    rows = rows.where((F.col("status") == "CLEARED") & (F.col("issuer") == settings.issuer)
-                      & F.col("account_id").isNotNull() & F.col("booking_date_time").isNotNull())
-    element = F.get(F.filter(cleared_elements(F.col("balance")), lambda e: reported_amount(e).isNotNull()), F.lit(0))
-    balances = rows.select("account_id", "txn_key", "booking_date_time", element.alias("e")).where("e is not null").select(
-        "account_id", "txn_key", "booking_date_time", F.col("e.amount.currency").alias("currency"), reported_amount(F.col("e")).alias("balance"))
+    balances = _reported_balances(raw, settings).where("balance is not null")
     closing = balances.groupBy("account_id", "currency", F.to_date("booking_date_time").alias("day")).agg(
         F.max(F.struct("booking_date_time", "txn_key", "balance"))["balance"].alias("balance"))
     replaced = F.lag("balance").over(Window.partitionBy("account_id", "currency").orderBy("day"))
@@ -79,6 +86,41 @@ def daily_funds(raw: DataFrame, settings: HouseSettings = DEFAULT_SETTINGS) -> D
                          F.col("total_balance").cast("decimal(38,9)").alias("total_balance"))
 
 
+def balance_movements(raw: DataFrame, settings: HouseSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per account, currency and day: how the closing balance moved, and how much of it the booked amounts explain.
+
+    A day's closing row is its last one that reports a balance in the currency.
+    Amounts booked up to it belong to this closing, later ones to the next. They
+    are added up per day before anything is ordered, so an account's series is
+    as long as its days, however many rows it has. The first closing of an
+    account has nothing to compare with and is left out.
+    """
+    rows = written(_reported_balances(raw, settings, "credit_debit_indicator", "amount_amount", "amount_currency")
+                   .withColumn("day", F.to_date("booking_date_time")), "reported_balances")
+    series = ["account_id", "currency"]
+    place = F.struct("booking_date_time", "txn_key")
+    closing = rows.where("balance is not null").groupBy(*series, "day").agg(
+        F.max(place).alias("closed"), F.max_by("balance", place).alias("balance"))
+    amount = F.coalesce(F.when(F.col("credit_debit_indicator") == "DEBIT", -F.col("amount_amount")).otherwise(F.col("amount_amount")), F.lit(0))
+    amounts = rows.select("account_id", F.col("amount_currency").alias("currency"), "day", place.alias("place"), amount.cast("decimal(18,2)").alias("amount"))
+    same = (amounts["account_id"] == closing["account_id"]) & (amounts["day"] == closing["day"]) & amounts["currency"].eqNullSafe(closing["currency"])
+    moved = (amounts.join(closing, same, "left")
+             .select(*[amounts[c] for c in (*series, "day", "amount")], F.coalesce(F.col("place") > F.col("closed"), F.lit(True)).cast("int").alias("later"))
+             .groupBy(*series, "day", "later").agg(F.sum("amount").alias("amount"), F.count("*").alias("n_rows")))
+    parts = moved.unionByName(closing.drop("closed").withColumn("later", F.lit(0)), allowMissingColumns=True)
+    by_day = Window.partitionBy(*series).orderBy("day")
+    closings = (parts.withColumn("closing", F.count("balance").over(by_day) + F.col("later"))
+                .groupBy(*series, "closing").agg(F.max(F.when(F.col("balance").isNotNull(), F.col("day"))).alias("day"), F.max("balance").alias("closing_balance"),
+                                                 F.coalesce(F.sum("amount"), F.lit(0)).alias("movement"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
+                .where("day is not null"))
+    before = F.lag("closing_balance").over(Window.partitionBy(*series).orderBy("closing"))
+    # Reported balances have at most 27 digits before the point. Within 36 digits, differences stay exact.
+    money = [F.col(c).cast("decimal(36,9)") for c in ("closing_balance", "opening_balance", "movement")]
+    return closings.withColumn("opening_balance", before).where("closing > 1").select(
+        *series, "day", "opening_balance", "closing_balance", F.col("movement").cast("decimal(38,9)").alias("movement"), "n_rows",
+        (money[0] - money[1] - money[2]).cast("decimal(38,9)").alias("difference"))
+
+
 def table_drift(refreshed: DataFrame, rebuilt: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Keys on which two versions of a table disagree, and in which of ``columns``.
 

@@ -28,6 +28,11 @@ def customer_funds_daily_job(spark: SparkSession, root: str) -> DataFrame:
     return H.daily_funds(load(spark, root, "wallet_txns"))
 
 
+def balance_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether booked amounts explain how each account's reported balance moved from day to day."""
+    return H.balance_movements(load(spark, root, "wallet_txns"))
+
+
 def recurring_payments_job(spark: SparkSession, root: str) -> DataFrame:
     """Payments that companies make at regular intervals, and when each is due next."""
     return recurring_payments(load(spark, root, "wallet_txns"))
