@@ -24,7 +24,14 @@ def _gnu(work: str, name: str, version: str, stop: str = ":") -> list[str]:
     return [f"{start}, either version {version} of the License, or (at your option) any later version.", f"{start}, version {version} of the License."]
 
 
-TEMPLATES = {
+def _short(names: dict[str, list[str]]) -> dict[str, list[str]]:
+    """One-line notices that only name a licence: by its identifiers, and by what else it is called."""
+    forms = ["License: {}", "Licensed under the {} license.", "Distributed under the terms of the {} license."]
+    return {key: [f"SPDX-License-Identifier: {n}" for n in (key, *more) if " " not in n] + [form.format(n) for n in (key, *more) for form in forms]
+            for key, more in names.items()}
+
+
+NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at',
                    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
@@ -48,7 +55,33 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely, subject to the following restrictions:"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+}
+#: Identifiers and everyday names of the licences, besides the key itself.
+NAMES = {
+    "Apache-2.0": ["Apache 2.0"],
+    "MIT": [],
+    "GPL-2.0": ["GPL-2.0-only", "GPL-2.0-or-later", "GPLv2"],
+    "GPL-3.0": ["GPL-3.0-only", "GPL-3.0-or-later", "GPLv3"],
+    "AGPL-3.0": ["AGPL-3.0-only", "AGPL-3.0-or-later", "AGPLv3"],
+    "LGPL-2.1": ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPLv2.1"],
+    "LGPL-3.0": ["LGPL-3.0-only", "LGPL-3.0-or-later", "LGPLv3"],
+    "BSD-2-Clause": ["2-Clause BSD"],
+    "BSD-3-Clause": ["3-Clause BSD"],
+    "MPL-2.0": ["MPL 2.0"],
+    "CC-BY-4.0": [],
+    "CC-BY-NC-4.0": [],
+    "CC-BY-SA-4.0": [],
+    "CC0-1.0": [],
+    "ISC": [],
+    "Zlib": [],
+    "Unlicense": [],
 }
+TEMPLATES = {key: NOTICES.get(key, []) + short for key, short in _short(NAMES).items()}
 #: What every notice holds, and so every template.
 TELLING = "licen[cs]e|permission|redistribut|public domain"
 SIMILARITY = 0.8

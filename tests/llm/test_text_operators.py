@@ -216,6 +216,16 @@ HEADERS = {
 }
 
 
+def test_short_licence_notices(spark):
+    files = [(f"{key}/{k}.c", f"/* {form.format(key)} */\nint licensed_seats = 3;", key) for key in licenses.NAMES
+             for k, form in enumerate(["SPDX-License-Identifier: {}", "License: {}", "Distributed under the terms of the {} license."])]
+    files += [("x/a.py", "# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), ("x/b.py", "# SPDX-License-Identifier: Homemade-1.0", None),
+              ("x/c.py", "License: see below", None), ("x/d.py", "Our drivers need a license.", None),
+              ("y/UNLICENSE", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.", "Unlicense")]
+    got = licenses.licensed_files(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: name for path, _, name in files}
+
+
 def test_standard_licence_headers_and_files(spark):
     files = [(f"headers/{name}.c", f"{text}\n\nint main() {{ return 0; }}", name) for name, text in HEADERS.items()]
     for name, (text,) in licenses.license_texts().items():
