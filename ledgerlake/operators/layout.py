@@ -65,11 +65,14 @@ def text_tokens(sql_texts: DataFrame) -> DataFrame:
 
 
 def match_layout_rules(sql_texts: DataFrame, rules: DataFrame) -> DataFrame:
-    """(path, model, row_no, score) for every rule all of whose columns occur in the text."""
-    required = rules.select("row_no", F.concat("partition", "cluster").alias("required")).where(
-        F.size("required") > 0)
-    need = required.select("row_no", F.explode(F.array_distinct(F.transform("required", lambda c: F.lower(c))))
-                           .alias("col")).withColumn("is_word", F.col("col").rlike(rf"^[{_WORD}]+$"))
+    """(path, model, row_no, score) for every rule all of whose columns occur in the text.
+
+    Rules that list the same columns, in any order or case, are matched as one set.
+    """
+    required = rules.select("row_no", F.concat("partition", "cluster").alias("required")).where(F.size("required") > 0).withColumn(
+        "columns", F.array_sort(F.array_distinct(F.transform("required", lambda c: F.lower(c)))))
+    sets = required.groupBy("columns").agg(F.min("row_no").alias("set_no"))
+    need = sets.select("set_no", F.explode("columns").alias("col")).withColumn("is_word", F.col("col").rlike(rf"^[{_WORD}]+$"))
     # A column's anchor token: itself when it is a word, else its longest word part.
     parts = F.regexp_extract_all(F.col("col"), F.lit(_WORD_TOKEN), 0)
     need = need.withColumn("anchor", F.when(F.col("is_word"), F.col("col")).otherwise(
@@ -78,22 +81,22 @@ def match_layout_rules(sql_texts: DataFrame, rules: DataFrame) -> DataFrame:
     tokens = text_tokens(sql_texts)
     doc_freq = tokens.groupBy("token").count()
     ranked = need.join(doc_freq.withColumnRenamed("token", "anchor"), "anchor", "left").fillna(0, ["count"])
-    w = Window.partitionBy("row_no").orderBy("count", "col")
-    anchors = ranked.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("row_no", "anchor")
-    candidates = anchors.join(tokens.withColumnRenamed("token", "anchor"), "anchor").select("path", "row_no")
+    w = Window.partitionBy("set_no").orderBy("count", "col")
+    anchors = ranked.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("set_no", "anchor")
+    candidates = anchors.join(tokens.withColumnRenamed("token", "anchor"), "anchor").select("path", "set_no")
 
     # Verify every required column of each candidate pair.
-    checks = candidates.join(need, "row_no")
+    checks = candidates.join(need, "set_no")
     word_hits = checks.where("is_word").join(tokens.withColumnRenamed("token", "col"), ["path", "col"], "left_semi")
     texts = sql_texts.select("path", F.lower(F.col("sql")).alias("_text"))
     pattern = F.concat(F.lit(rf"(?<![{_WORD}])\Q"), F.col("col"), F.lit(rf"\E(?![{_WORD}])"))
     other_hits = (checks.where(~F.col("is_word")).join(texts, "path").withColumn("_pattern", pattern)
                   .where(F.expr("_text rlike _pattern")).drop("_text", "_pattern"))
     hits = word_hits.unionByName(other_hits)
-    found = hits.groupBy("path", "row_no").agg(F.count(F.lit(1)).alias("found"))
-    wanted = need.groupBy("row_no").agg(F.count(F.lit(1)).alias("wanted"))
-    matched = found.join(wanted, "row_no").where(F.col("found") == F.col("wanted")).select("path", "row_no")
-    return (matched.join(required, "row_no")
+    found = hits.groupBy("path", "set_no").agg(F.count(F.lit(1)).alias("found"))
+    wanted = need.groupBy("set_no").agg(F.count(F.lit(1)).alias("wanted"))
+    matched = found.join(wanted, "set_no").where(F.col("found") == F.col("wanted")).select("path", "set_no")
+    return (matched.join(sets, "set_no").join(required, "columns")
             .join(sql_texts.select("path", "model"), "path")
             .select("path", "model", "row_no", F.size("required").cast("int").alias("score")))
 

@@ -116,6 +116,21 @@ def test_layout_match_rank_and_plan(spark):
     assert tuple(counts.first()) == (5, 1)
 
 
+def test_layout_rules_with_the_same_columns(spark):
+    sheet = _sheet(spark, [
+        {"row_no": 1, "table_name": "r1", "partition_by_column": "day", "clustered_by_column": "id"},
+        {"row_no": 2, "table_name": "r2", "clustered_by_column": "ID, day, id"},
+        {"row_no": 3, "table_name": "r3", "partition_by_column": "id", "clustered_by_column": "day"},
+    ])
+    sql = spark.createDataFrame([("m/a.sql", "a", "select id, day from x"), ("m/b.sql", "b", "select id from x")], MODEL_SQL)
+    rules = LY.parse_layout_rules(sheet)
+    matches = LY.match_layout_rules(sql, rules)
+    assert {(r.path, r.row_no): r.score for r in matches.collect()} == {("m/a.sql", 1): 2, ("m/a.sql", 2): 3, ("m/a.sql", 3): 2}
+    tied = rules.where("row_no <> 2")
+    best = LY.best_layout_rule(sql, LY.match_layout_rules(sql, tied), tied).collect()
+    assert {r.path: r.status for r in best} == {"m/a.sql": "ambiguous", "m/b.sql": "no-match"}
+
+
 def test_partition_type_rule(spark):
     names = ["order_date", "updated_at", "payments_date", "value_date_time", "booked_on"]
     df = spark.createDataFrame([(n,) for n in names], "column_name string")
