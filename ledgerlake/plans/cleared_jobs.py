@@ -227,8 +227,8 @@ def refresh_cleared(spark: SparkSession, t: dict, ledger: DataFrame, target: Dat
     return spark.read.parquet(out_path)
 
 
-def refreshed_table(spark: SparkSession, root: str, job: str) -> DataFrame:
-    """Cleared build up to the split, then an incremental run at the later run time; all columns."""
+def refresh_runs(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """The cleared table built up to the split, and after an incremental run at the later run time; all columns."""
     t = inputs(spark, root)
     work = run_dir(spark, job)
     hot = hot_keys(t["wallet_txns"])
@@ -239,7 +239,12 @@ def refreshed_table(spark: SparkSession, root: str, job: str) -> DataFrame:
     write_layout(cleared1, f"{work}/cleared_v1", None, CLEARED_CLUSTER)
     target = spark.read.parquet(f"{work}/cleared_v1")
     ledger2 = ledger_table(spark, t, work, AS_OF, hot=hot, name="ledger_v2")
-    return refresh_cleared(spark, t, ledger2, target, f"{work}/cleared_v2", AS_OF, hot=hot)
+    return target, refresh_cleared(spark, t, ledger2, target, f"{work}/cleared_v2", AS_OF, hot=hot)
+
+
+def refreshed_table(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The cleared table after both runs."""
+    return refresh_runs(spark, root, job)[1]
 
 
 def cleared_incremental_job(spark: SparkSession, root: str) -> DataFrame:

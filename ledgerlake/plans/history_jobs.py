@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import checks as CK
 from ledgerlake.operators import history as H
+from ledgerlake.operators import reports as R
 from ledgerlake.operators.cleared import CLEARED_KEY, build_presentation
 from ledgerlake.operators.payments import recurring_payments
-from ledgerlake.plans.cleared_jobs import CLEARED_OUT, cleared_build_job, cleared_incremental_job, refreshed_table
-from ledgerlake.plans.common import AS_OF
+from ledgerlake.plans.cleared_jobs import CLEARED_OUT, cleared_build_job, cleared_incremental_job, refresh_runs, refreshed_table
+from ledgerlake.plans.common import AS_OF, SPLIT
 from ledgerlake.sources import load
+from ledgerlake.sources.sinks import written
 
 
 def txn_status_history_job(spark: SparkSession, root: str) -> DataFrame:
@@ -50,3 +52,11 @@ def presentation_checks_job(spark: SparkSession, root: str) -> DataFrame:
     recent = CK.recent(table, "inserted_at", AS_OF, 3)
     return CK.union_all([CK.not_null_check(recent, "presentation", CLEARED_KEY), CK.not_null_check(recent, "presentation", "txn_ref"),
                          CK.volume_check(table, "presentation", "loaded_at")])
+
+
+def revenue_restatements_job(spark: SparkSession, root: str) -> DataFrame:
+    """Closed months whose revenue changed after it was reported; the written report is brought up to date by the refresh's changes alone."""
+    first, refreshed = refresh_runs(spark, root, "revenue_restatements")
+    reported = written(R.monthly_revenue(first), "monthly_revenue")
+    current = written(R.added(reported, R.report_changes(first, refreshed, SPLIT)), "monthly_revenue")
+    return R.restatements(reported, current, SPLIT.date())
