@@ -9,8 +9,8 @@ from ledgerlake.operators import incremental as INC
 from ledgerlake.operators import lookups as LK
 from ledgerlake.operators.cleared import (CLEARED_KEY, PRESENTATION_COLUMNS, build_cleared,
                                           build_presentation, key_multiplicity)
-from ledgerlake.plans.common import (AS_OF, CLEARED_CLUSTER, SPLIT, cleared_table, enriched_cleared, hot_keys,
-                                     inputs, ledger_rows, ledger_table, materialize)
+from ledgerlake.plans.common import (AS_OF, CLEARED_CLUSTER, LEDGER_INPUTS, SPLIT, card_history, cleared_table,
+                                     cleared_times, enriched_cleared, hot_keys, inputs, ledger_rows, ledger_table, materialize)
 from ledgerlake.session import run_dir
 from ledgerlake.sources.sinks import write_layout
 
@@ -47,62 +47,60 @@ def cleared_layout_write_job(spark: SparkSession, root: str) -> DataFrame:
     cleared = build_cleared(ledger, ledger, t, AS_OF, hot=hot).withColumn(
         "transaction_date", F.to_date("transaction_at"))
     path = f"{work}/cleared_by_date"
-    write_layout(cleared, path, "transaction_date", CLEARED_CLUSTER)
+    write_layout(cleared, path, "transaction_date", CLEARED_CLUSTER, cleared_times(ledger))
     return spark.read.parquet(path).select(*CLEARED_OUT, "transaction_date")
 
 
 # Single attachments -----------------------------------------------------------------------------------------------
 
-def _cleared_ledger(spark: SparkSession, root: str, job: str, names=("wallet_txns", "txn_types", "accounts")):
-    t = inputs(spark, root, tuple(dict.fromkeys(("wallet_txns", "txn_types", "accounts") + tuple(names))))
+def _cleared_ledger(spark: SparkSession, root: str, names: tuple[str, ...] = ()):
+    t = inputs(spark, root, LEDGER_INPUTS + names)
     hot = hot_keys(t["wallet_txns"])
-    ledger = ledger_rows(t, AS_OF, hot=hot)
-    return t, ledger, LK.cleared_rows(ledger), hot
+    return t, LK.cleared_rows(ledger_rows(t, AS_OF, hot=hot)), hot
 
 
 def exchange_source_amount_job(spark: SparkSession, root: str) -> DataFrame:
-    t, _, rows, _ = _cleared_ledger(spark, root, "exchange_source_amount", ("exchange_rates",))
+    t, rows, _ = _cleared_ledger(spark, root, ("exchange_rates",))
     return LK.with_exchange(rows, t["exchange_rates"]).select(
         "txn_key", "exchange_id", "src_amount", "src_amount_currency_code")
 
 
 def card_clearing_attach_job(spark: SparkSession, root: str) -> DataFrame:
-    t, ledger, rows, _ = _cleared_ledger(spark, root, "card_clearing_attach", ("card_clearing",))
-    return LK.with_card_clearing(rows, ledger, t["card_clearing"]).select(
+    t, rows, _ = _cleared_ledger(spark, root, ("card_clearing",))
+    return LK.with_card_clearing(rows, card_history(t), t["card_clearing"]).select(
         "txn_key", "transaction_reference", "wallet_service_provider", "amt_interchange_val", "merchant_country",
         "merchant_number", "merchant_post_code")
 
 
 def plan_in_force_job(spark: SparkSession, root: str) -> DataFrame:
-    t, _, rows, hot = _cleared_ledger(spark, root, "plan_in_force", ("company_plans",))
+    t, rows, hot = _cleared_ledger(spark, root, ("company_plans",))
     return LK.with_plan(rows, t["company_plans"], hot=hot.company).select(
         "txn_key", "company_id", "value_date_time", "plan_id", "plan_name")
 
 
 def category_attach_job(spark: SparkSession, root: str) -> DataFrame:
-    t, _, rows, _ = _cleared_ledger(spark, root, "category_attach", ("txn_categories",))
+    t, rows, _ = _cleared_ledger(spark, root, ("txn_categories",))
     return LK.with_category(rows, t["txn_categories"]).select("txn_key", "transaction_id", "category")
 
 
 def member_last_name_job(spark: SparkSession, root: str) -> DataFrame:
-    t, _, rows, hot = _cleared_ledger(spark, root, "member_last_name", ("company_members",))
+    t, rows, hot = _cleared_ledger(spark, root, ("company_members",))
     return LK.with_member(rows, t["company_members"], hot=hot.company).select(
         "txn_key", "company_id", "member_id", "last_name")
 
 
 def first_card_use_job(spark: SparkSession, root: str) -> DataFrame:
-    _, ledger, _, _ = _cleared_ledger(spark, root, "first_card_use")
-    return LK.first_card_use(ledger)
+    return LK.first_card_use(card_history(inputs(spark, root, ("wallet_txns",))))
 
 
 def first_card_use_attach_job(spark: SparkSession, root: str) -> DataFrame:
-    _, ledger, rows, hot = _cleared_ledger(spark, root, "first_card_use_attach")
-    return LK.with_first_card_use(rows, LK.first_card_use(ledger), hot=hot.account_card).select(
+    t, rows, hot = _cleared_ledger(spark, root)
+    return LK.with_first_card_use(rows, LK.first_card_use(card_history(t)), hot=hot.account_card).select(
         "txn_key", "account_id", "card_identification", "card_activation_date")
 
 
 def card_status_attach_job(spark: SparkSession, root: str) -> DataFrame:
-    t, _, rows, hot = _cleared_ledger(spark, root, "card_status_attach", ("cards",))
+    t, rows, hot = _cleared_ledger(spark, root, ("cards",))
     return LK.with_card_status(rows, t["cards"], hot=hot.account_serial).select(
         "txn_key", "card_serial_no", "card_status", "actual_card_activation_date")
 
@@ -223,7 +221,8 @@ def refresh_cleared(spark: SparkSession, t: dict, ledger: DataFrame, target: Dat
     since = INC.lookback_start(as_of, lookback_days) if lookback_days is not None else None
     batch = build_cleared(rows, ledger, t, as_of, clearing_since=since, hot=hot)
     merged = INC.upsert(target, batch, CLEARED_KEY)
-    write_layout(merged, out_path, None, CLEARED_CLUSTER)
+    times = target.select("transaction_at").union(cleared_times(rows))
+    write_layout(merged, out_path, None, CLEARED_CLUSTER, times)
     return spark.read.parquet(out_path)
 
 
@@ -236,7 +235,7 @@ def refresh_runs(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, D
     ledger1 = ledger_table(spark, t, work, SPLIT, raw=raw.where(F.col("transaction_loaded_at") <= SPLIT),
                            hot=hot, name="ledger_v1")
     cleared1 = build_cleared(ledger1, ledger1, t, SPLIT, hot=hot)
-    write_layout(cleared1, f"{work}/cleared_v1", None, CLEARED_CLUSTER)
+    write_layout(cleared1, f"{work}/cleared_v1", None, CLEARED_CLUSTER, cleared_times(ledger1))
     target = spark.read.parquet(f"{work}/cleared_v1")
     ledger2 = ledger_table(spark, t, work, AS_OF, hot=hot, name="ledger_v2")
     return target, refresh_cleared(spark, t, ledger2, target, f"{work}/cleared_v2", AS_OF, hot=hot)

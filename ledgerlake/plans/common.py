@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.times import ntz
 from ledgerlake.operators import lookups as LK
 from ledgerlake.operators.cleared import CLEARED_KEY, HotKeys, attach_lookups, build_cleared, classify
-from ledgerlake.operators.ledger import build_ledger
+from ledgerlake.operators.ledger import build_ledger, latest_txns
 from ledgerlake.operators.settings import DEFAULT_SETTINGS, HouseSettings
 from ledgerlake.session import run_dir
 from ledgerlake.sources import load_many
@@ -89,6 +89,18 @@ def ledger_rows(t: dict[str, DataFrame], as_of=AS_OF, settings: HouseSettings =
     return build_ledger(t["wallet_txns"], t["txn_types"], t["accounts"], as_of, settings, hot_accounts=hot.account)
 
 
+def cleared_times(ledger: DataFrame, settings: HouseSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Times of the cleared rows of a written ledger, which tell how to lay out the cleared table."""
+    return LK.cleared_rows(ledger, settings.issuer).select("booking_date_time")
+
+
+def card_history(t: dict[str, DataFrame]) -> DataFrame:
+    """What first card use and clearing eligibility read of the ledger, straight from the raw rows and without lookups."""
+    return latest_txns(t["wallet_txns"].select(
+        "txn_key", "transaction_loaded_at", "type", "credit_debit_indicator", "amount_amount", "transaction_reference",
+        "account_id", "card_identification", "booking_date_time"))
+
+
 def enriched_cleared(spark: SparkSession, root: str, as_of=AS_OF, settings: HouseSettings = DEFAULT_SETTINGS,
                      job: str = "cleared") -> DataFrame:
     """Cleared rows with every lookup and classification column, before the final projection.
@@ -99,7 +111,7 @@ def enriched_cleared(spark: SparkSession, root: str, as_of=AS_OF, settings: Hous
     hot = hot_keys(t["wallet_txns"])
     ledger = ledger_rows(t, as_of, settings, hot)
     rows = LK.cleared_rows(ledger, settings.issuer)
-    enriched = attach_lookups(rows, ledger, t, hot=hot)
+    enriched = attach_lookups(rows, card_history(t), t, hot=hot)
     stamped = enriched.withColumn("inserted_at", ntz(as_of))
     return classify(stamped, settings).withColumn(CLEARED_KEY, F.col("txn_key").cast("string"))
 
@@ -112,5 +124,5 @@ def cleared_table(spark: SparkSession, root: str, as_of=AS_OF, settings: HouseSe
     hot = hot_keys(t["wallet_txns"])
     ledger = ledger_table(spark, t, work, as_of, settings=settings, hot=hot)
     cleared = build_cleared(ledger, ledger, t, as_of, settings, hot=hot)
-    write_layout(cleared, f"{work}/cleared", None, CLEARED_CLUSTER)
+    write_layout(cleared, f"{work}/cleared", None, CLEARED_CLUSTER, cleared_times(ledger, settings))
     return ledger, spark.read.parquet(f"{work}/cleared"), work

@@ -10,7 +10,7 @@ replaces it, which makes a retried or replayed step harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import run_dir
@@ -57,19 +57,45 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_layout(df: DataFrame, path: str, partition_by: str | None, cluster_by: list[str]) -> None:
-    """Write partitioned by one column with rows ordered by the cluster columns.
+def _file_ranges(times: DataFrame, rows_per_file: int) -> DataFrame:
+    """Per day of ``times`` (one timestamp column), the numbers of the first and last file that its rows go to."""
+    days = times.groupBy(F.to_date(times.columns[0]).alias("_day")).agg(F.count(F.lit(1)).alias("n"))
+    # One row per day, so the running total fits one task whatever the table's size.
+    after = F.sum("n").over(Window.orderBy("_day"))
+    return days.select("_day", F.floor((after - F.col("n")) / rows_per_file).cast("int").alias("_first"),
+                       F.floor((after - 1) / rows_per_file).cast("int").alias("_last"))
+
 
-    Rows are range-partitioned on (partition column, cluster columns), so each
-    task writes a contiguous slice, then sorted within partitions; every file
-    therefore holds rows of few partition values in cluster order, which keeps
-    Parquet min/max statistics tight for pruning on those columns.
+def laid_out(df: DataFrame, partition_by: str | None, cluster_by: list[str], times: DataFrame | None = None,
+             rows_per_file: int = 250_000) -> DataFrame:
+    """``df`` dealt to tasks in the order of the partition and cluster columns, and sorted within each task.
+
+    Spark's own range partitioning computes ``df`` twice, once to sample its
+    sort columns. A ``df`` that is costly to compute avoids that with
+    ``times``: one column with (about) the same times as the first cluster
+    column, read from a written table. They are counted by day; a day gets as
+    many files as its rows fill, and neighbouring small days share one. Rows
+    of a day with several files, or without a time, are spread evenly.
     """
     order = ([partition_by] if partition_by else []) + list(cluster_by)
-    laid = df
-    if order:
-        laid = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
-    writer = laid.write.mode("overwrite")
+    if times is None:
+        return df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
+    ranges = written(_file_ranges(times, rows_per_file), "file_ranges")
+    files = (ranges.agg(F.max("_last")).first()[0] or 0) + 1
+    spread = F.pmod(F.xxhash64(*cluster_by), F.col("_last") - F.col("_first") + 1).cast("int")
+    # Broadcast: at most one row for each day of the calendar.
+    placed = df.join(F.broadcast(ranges), F.to_date(df[cluster_by[0]]).eqNullSafe(ranges["_day"]), "left")
+    return placed.repartitionById(files, F.col("_first") + spread).drop("_day", "_first", "_last").sortWithinPartitions(*order)
+
+
+def write_layout(df: DataFrame, path: str, partition_by: str | None, cluster_by: list[str], times: DataFrame | None = None) -> None:
+    """Write partitioned by one column with rows ordered by the cluster columns.
+
+    Each task writes a contiguous slice (see :func:`laid_out`), so every file
+    holds rows of few partition values in cluster order, which keeps Parquet
+    min/max statistics tight for pruning on those columns.
+    """
+    writer = laid_out(df, partition_by, cluster_by, times).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

@@ -10,7 +10,7 @@ from ledgerlake.operators import lookups as LK
 from ledgerlake.operators.cleared import build_cleared
 from ledgerlake.operators.incremental import new_rows
 from ledgerlake.operators.ledger import build_ledger, latest_txns
-from ledgerlake.plans.common import hot_keys, inputs
+from ledgerlake.plans.common import card_history, hot_keys, inputs
 
 AS_OF = dt.datetime(2025, 7, 1)
 
@@ -78,3 +78,36 @@ def test_layout_write_partitions_by_day_and_sorts_files(spark, built, tmp_path):
         present = [x for x in times if x is not None]
         assert present == sorted(present)
     assert spark.read.parquet(path).count() == cleared.count()
+
+
+def test_first_card_use_needs_no_lookup(spark, data_dir):
+    raw = inputs(spark, f"{data_dir}/sf0.001", ("wallet_txns",))
+    plan = LK.first_card_use(card_history(raw))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "event_json" not in plan and "creditor_name" not in plan
+
+
+def test_layout_computes_costly_rows_once_and_fills_files_evenly(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.sources.sinks import laid_out
+
+    # 600 rows on one busy day, 10 on each of 40 quiet days, 100 without a time.
+    start = F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz")
+    rows = spark.range(0, 1100, 1, 3).select("id", F.when(F.col("id") < 600, start + F.make_dt_interval(secs=F.col("id")))
+                                             .when(F.col("id") < 1000, start + F.make_dt_interval(F.col("id").cast("int") % 40 + 1)).alias("at"))
+    path, computed = str(tmp_path / "times"), spark.sparkContext.accumulator(0)
+    rows.select("at").write.parquet(path)
+
+    def counted(x):
+        computed.add(1)
+        return x
+
+    costly = rows.withColumn("id", F.udf(counted, "long")("id"))
+    out = laid_out(costly, None, ["at", "id"], spark.read.parquet(path), rows_per_file=100).withColumn("file", F.spark_partition_id()).collect()
+    assert computed.value == 1100 and sorted(r["id"] for r in out) == list(range(1100))
+    files = {}
+    for r in out:
+        files.setdefault(r["file"], []).append(r["at"])
+    assert len(files) == 11 and max(map(len, files.values())) < 200
+    spans = [(min(x), max(x)) for x in ([t.date() for t in f if t] for _, f in sorted(files.items())) if x]
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
