@@ -12,8 +12,10 @@ bounded size, in which
 
 A tile skips pairs that are already connected, so a group of many near copies
 costs one comparison each, not one for every pair. Groups too large for a tile
-are split: first into parts that share a few pivots, then, for what is still
-apart, into tiles by size band in which every remaining pair meets.
+are split: first into parts that share a few pivots. What is still apart then
+is compared only with texts that have a group of minimum hashes in common, in
+tiles by size band. So pages of one template, which are connected through
+chance meetings, are not all compared with each other.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from ledgerlake.operators.components import connected_components
 WORDS = 5
 #: Similarity as a fraction: 75 / 100.
 THRESHOLD = (75, 100)
-BANDS, BAND_HASHES = 24, 3
+BANDS, BAND_HASHES = 49, 5
 TILE_ROWS, TILE_SHINGLES = 2000, 2_000_000
 PIVOTS = 16
 BITS = 1024
@@ -147,7 +149,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = written(tiled.groupBy("bin").applyInPandas(_tile, "a long, b long"), "shingle_links")
 
     if not sizes.where("tiles > 1").isEmpty():
-        links = links.unionByName(_across(candidates.where("tiles > 1"), links))
+        links = links.unionByName(_across(candidates.where("tiles > 1"), links, keys))
     joined = connected_components(links, "a", "b").withColumnsRenamed({"node": "id", "component": "component_id"})
     members = written(classes.drop("bands").join(joined, "id", "left")
                       .select(*same, F.coalesce("component_id", "id").alias("component_id")), "shingle_members")
@@ -155,35 +157,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
 
 
-def _across(large: DataFrame, links: DataFrame) -> DataFrame:
-    """Links between texts of one large candidate group that the first pass left apart.
+def _across(large: DataFrame, links: DataFrame, keys: DataFrame) -> DataFrame:
+    """Links between texts of large candidate groups that the first pass left apart.
 
-    The most numerous connected set of each group needs no look at itself: only
-    the others are compared, with everything in their own and the next size bands.
+    Only texts with a key of ``keys`` (id, band) in common meet. The most numerous
+    connected set of each key needs no look at itself: only the others are
+    compared, with everything in their own and the next size bands.
     """
     joined = connected_components(links, "a", "b").withColumnsRenamed({"node": "id", "component": "label"})
-    rows = large.drop("text").join(joined, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    sets = written(rows.groupBy("part", "label").agg(F.count("*").alias("n_label")), "shingle_sets")
-    main = sets.groupBy("part").agg(F.max(F.struct("n_label", "label")).alias("main"), F.sum("n_label").alias("n_all"))
-    rows = written(rows.join(main, "part").where("main.n_label < n_all")
-                   .withColumn("side", F.col("label") != F.col("main.label"))
-                   .withColumn("band", F.floor(F.log("n_shingles") / F.log(F.lit(THRESHOLD[1] / THRESHOLD[0]))).cast("int"))
-                   .select("id", "part", "label", "side", "band", "n_shingles"), "shingle_rest")
-    near = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))
-    others = rows.where("side").groupBy("part", "band").agg(
-        F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("across"))
-    every = rows.withColumn("band", near).groupBy("part", "band").agg(
-        F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("down"))
-    grid = written(others.join(every, ["part", "band"]), "shingle_grid")
-    first = (rows.where("side").join(grid, ["part", "band"])
+    rows = large.select("id", "n_shingles").join(joined, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    rows = written(keys.withColumnRenamed("band", "key").join(rows, "id"), "shingle_keys")
+    sets = rows.groupBy("key", "label").agg(F.count("*").alias("n_label"))
+    main = (sets.groupBy("key").agg(F.max(F.struct("n_label", "label")).alias("main"), F.sum("n_label").alias("n_all"))
+            .where("main.n_label < n_all").select("key", F.col("main.label").alias("main")))
+    rows = written(rows.join(main, "key").withColumn("side", F.col("label") != F.col("main"))
+                   .withColumn("size", F.floor(F.log("n_shingles") / F.log(F.lit(THRESHOLD[1] / THRESHOLD[0]))).cast("int"))
+                   .drop("main"), "shingle_rest")
+    near = F.explode(F.array(F.col("size") - 1, F.col("size"), F.col("size") + 1))
+    parts = F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int")
+    others = rows.where("side").groupBy("key", "size").agg(parts.alias("across"))
+    every = rows.withColumn("size", near).groupBy("key", "size").agg(parts.alias("down"), F.count("*").alias("n_every"))
+    # A text with nothing near its size but itself has nothing to meet.
+    grid = written(others.join(every, ["key", "size"]).where("n_every > 1").drop("n_every"), "shingle_grid")
+    first = (rows.where("side").join(grid, ["key", "size"])
              .withColumn("i", F.pmod(F.xxhash64("id"), "across").cast("int"))
              .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("down") - 1))))
-    second = (rows.withColumn("band", near).join(grid, ["part", "band"])
+    second = (rows.withColumn("size", near).join(grid, ["key", "size"])
               .withColumn("j", F.pmod(F.xxhash64("id"), "down").cast("int"))
               .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("across") - 1))).withColumn("side", F.lit(False)))
-    tile = ["id", "part", "band", "i", "j"]
-    tiles = first.unionByName(second).groupBy(*tile).agg(F.min("label").alias("label"), F.max("side").alias("side"))
-    texts = large.select("id", "text").join(tiles, "id").withColumn("bin", F.xxhash64("part", "band", "i", "j"))
+    tiles = written(first.unionByName(second).groupBy("id", F.xxhash64("key", "size", "i", "j").alias("part"))
+                    .agg(F.min("label").alias("label"), F.max("side").alias("side"), F.max("n_shingles").alias("n_shingles")), "shingle_tiles")
+    # Many tiles are small, so several share a task's turn.
+    bins = tiles.agg(F.greatest(F.count("*") / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES)).first()[0] or 0
+    texts = large.select("id", "text").join(tiles, "id").withColumn("bin", F.pmod(F.xxhash64("part"), F.lit(int(2 * bins) + 1)))
     return written(texts.select("bin", "id", "part", "label", "side", "text").groupBy("bin").applyInPandas(_tile, "a long, b long"), "shingle_links")
 
 
