@@ -9,8 +9,9 @@ from ledgerlake.operators import incremental as INC
 from ledgerlake.operators import lookups as LK
 from ledgerlake.operators.cleared import (CLEARED_KEY, PRESENTATION_COLUMNS, build_cleared,
                                           build_presentation, key_multiplicity)
-from ledgerlake.plans.common import (AS_OF, CLEARED_CLUSTER, LEDGER_INPUTS, SPLIT, card_history, cleared_table,
-                                     cleared_times, enriched_cleared, hot_keys, inputs, ledger_rows, ledger_table, materialize)
+from ledgerlake.plans.common import (AS_OF, CLEARED_CLUSTER, LEDGER_INPUTS, SPLIT, card_history, cleared_plan,
+                                     cleared_table, cleared_times, enriched_cleared, hot_keys, inputs, ledger_rows,
+                                     ledger_table, materialize)
 from ledgerlake.session import run_dir
 from ledgerlake.sources.sinks import write_layout
 
@@ -157,13 +158,13 @@ def _month(col: str):
 
 def company_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per company, month and revenue line; partial aggregation absorbs the hot company."""
-    _, cleared, _ = cleared_table(spark, root, AS_OF, job="company_monthly_revenue")
+    cleared = cleared_plan(spark, root)
     return cleared.groupBy("company_id", _month("transaction_at"), "revenue_category").agg(
         F.sum("revenue").cast("decimal(38,6)").alias("revenue"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def company_monthly_cashback_job(spark: SparkSession, root: str) -> DataFrame:
-    _, cleared, _ = cleared_table(spark, root, AS_OF, job="company_monthly_cashback")
+    cleared = cleared_plan(spark, root)
     card_debit = (F.col("transaction_type") == "CARD_TRANSACTION") & (F.col("credit_debit_indicator") == "DEBIT")
     return cleared.groupBy("company_id", _month("transaction_at")).agg(
         F.coalesce(F.sum("actual_cashback"), F.lit(0.0)).alias("actual"),
@@ -172,7 +173,7 @@ def company_monthly_cashback_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_monthly_turnover_job(spark: SparkSession, root: str) -> DataFrame:
-    _, cleared, _ = cleared_table(spark, root, AS_OF, job="company_monthly_turnover")
+    cleared = cleared_plan(spark, root)
     return cleared.where(F.col("is_turnover") == 1).groupBy("company_id", _month("transaction_at")).agg(
         F.sum("amount").alias("turnover"), F.count(F.lit(1)).alias("n_rows"))
 
@@ -200,7 +201,7 @@ def card_interchange_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 
 def card_activation_gap_job(spark: SparkSession, root: str) -> DataFrame:
     """Per card: first recorded purchase against recorded activation, in whole days."""
-    _, cleared, _ = cleared_table(spark, root, AS_OF, job="card_activation_gap")
+    cleared = cleared_plan(spark, root)
     cards = cleared.where(F.col("account_id").isNotNull() & F.col("card_serial_number").isNotNull()).select(
         "account_id", "card_pan", "card_serial_number", "card_activation_date", "actual_card_activation_date",
         "card_status").distinct()

@@ -116,6 +116,13 @@ def enriched_cleared(spark: SparkSession, root: str, as_of=AS_OF, settings: Hous
     return classify(stamped, settings).withColumn(CLEARED_KEY, F.col("txn_key").cast("string"))
 
 
+def cleared_plan(spark: SparkSession, root: str, as_of=AS_OF, settings: HouseSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The cleared table as a plan: a report on it computes and scans only the columns it uses, and writes nothing."""
+    t = inputs(spark, root)
+    hot = hot_keys(t["wallet_txns"])
+    return build_cleared(ledger_rows(t, as_of, settings, hot), card_history(t), t, as_of, settings, hot=hot)
+
+
 def cleared_table(spark: SparkSession, root: str, as_of=AS_OF, settings: HouseSettings = DEFAULT_SETTINGS,
                   job: str = "cleared", work: str | None = None) -> tuple[DataFrame, DataFrame, str]:
     """(ledger, cleared) tables built from ``root``, both written under a run folder."""
