@@ -111,3 +111,12 @@ def test_layout_computes_costly_rows_once_and_fills_files_evenly(spark, tmp_path
     assert len(files) == 11 and max(map(len, files.values())) < 200
     spans = [(min(x), max(x)) for x in ([t.date() for t in f if t] for _, f in sorted(files.items())) if x]
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_layout_of_an_empty_table_and_of_days_without_a_count(spark):
+    from ledgerlake.sources.sinks import laid_out
+
+    rows = spark.sql("SELECT id, timestamp_ntz'2025-01-01 10:00:00' AS at FROM range(5)")
+    nothing = rows.select("at").where("false")
+    assert laid_out(rows.where("false"), None, ["at"], nothing).count() == 0
+    assert laid_out(rows, None, ["at"], nothing).count() == 5
