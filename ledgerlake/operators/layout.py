@@ -1,11 +1,11 @@
 """Layout advice: parse partition/cluster rules, match them to model SQL, plan config changes.
 
-Matching every rule against every SQL text is a nested loop. Instead, texts
-are tokenised into distinct identifiers, and each rule is joined only to the
-texts containing its *rarest* required column (the anchor); the candidates
-are then verified column by column with an equi-join on (path, token). The
-candidate set is bounded by the anchor's document frequency, not by
-rules x texts.
+Matching every rule against every SQL text is a nested loop. Instead, each text
+is reduced to the listed columns that occur in it, and each set of columns that
+rules require meets only the texts with its *rarest* column (the anchor). There
+it is compared within the row. Rules of common columns match a large share of
+all texts, so the matches can grow with rules times texts. They are therefore
+dealt to tasks by their estimated number.
 
 A required column occurs in a text when it appears, ignoring case, with no
 letter, digit or underscore directly before or after it. For a name made of
@@ -16,15 +16,19 @@ candidate texts only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import strip_ws
+from ledgerlake.sources.sinks import written
 
 # Identifiers of any script.
 _WORD = r"\p{L}\p{N}_"
 _WORD_TOKEN = rf"[{_WORD}]+"
 
+# Pairs of a text and a rule that one task compares, about.
+TASK_PAIRS = 4_000_000
+
 
 def _split_list(cell: Column) -> Column:
     """Comma list -> trimmed, non-empty parts, order and repeats kept; no part named 'nan'."""
@@ -64,41 +68,51 @@ def text_tokens(sql_texts: DataFrame) -> DataFrame:
     return sql_texts.select("path", F.explode(tokens).alias("token"))
 
 
-def match_layout_rules(sql_texts: DataFrame, rules: DataFrame) -> DataFrame:
+def held_columns(sql_texts: DataFrame, columns: DataFrame) -> DataFrame:
+    """(path, held): the names of ``columns`` (one column ``col``, lower-cased) that occur in each text with any."""
+    tokens = text_tokens(sql_texts)
+    is_word = F.col("col").rlike(rf"^[{_WORD}]+$")
+    words = tokens.withColumnRenamed("token", "col").join(columns.where(is_word), "col", "left_semi").select("path", "col")
+    # Other names are looked for only in texts with their longest word part.
+    parts = F.regexp_extract_all(F.col("col"), F.lit(_WORD_TOKEN), 0)
+    longest = F.try_element_at(F.array_sort(F.transform(parts, lambda p: F.struct((-F.length(p)).alias("k"), p.alias("p")))),
+                               F.lit(1))["p"]
+    texts = sql_texts.select("path", F.lower(F.col("sql")).alias("_text"))
+    pattern = F.concat(F.lit(rf"(?<![{_WORD}])\Q"), F.col("col"), F.lit(rf"\E(?![{_WORD}])"))
+    others = (columns.where(~is_word).withColumn("token", longest).join(tokens, "token").join(texts, "path")
+              .withColumn("_pattern", pattern).where(F.expr("_text rlike _pattern")).select("path", "col"))
+    return words.unionByName(others).groupBy("path").agg(F.collect_set("col").alias("held"))
+
+
+def match_layout_rules(sql_texts: DataFrame, rules: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """(path, model, row_no, score) for every rule all of whose columns occur in the text.
 
     Rules that list the same columns, in any order or case, are matched as one set.
     """
-    required = rules.select("row_no", F.concat("partition", "cluster").alias("required")).where(F.size("required") > 0).withColumn(
-        "columns", F.array_sort(F.array_distinct(F.transform("required", lambda c: F.lower(c)))))
-    sets = required.groupBy("columns").agg(F.min("row_no").alias("set_no"))
-    need = sets.select("set_no", F.explode("columns").alias("col")).withColumn("is_word", F.col("col").rlike(rf"^[{_WORD}]+$"))
-    # A column's anchor token: itself when it is a word, else its longest word part.
-    parts = F.regexp_extract_all(F.col("col"), F.lit(_WORD_TOKEN), 0)
-    need = need.withColumn("anchor", F.when(F.col("is_word"), F.col("col")).otherwise(
-        F.try_element_at(F.array_sort(F.transform(parts, lambda p: F.struct((-F.length(p)).alias("k"), p.alias("p")))),
-                         F.lit(1))["p"]))
-    tokens = text_tokens(sql_texts)
-    doc_freq = tokens.groupBy("token").count()
-    ranked = need.join(doc_freq.withColumnRenamed("token", "anchor"), "anchor", "left").fillna(0, ["count"])
-    w = Window.partitionBy("set_no").orderBy("count", "col")
-    anchors = ranked.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("set_no", "anchor")
-    candidates = anchors.join(tokens.withColumnRenamed("token", "anchor"), "anchor").select("path", "set_no")
-
-    # Verify every required column of each candidate pair.
-    checks = candidates.join(need, "set_no")
-    word_hits = checks.where("is_word").join(tokens.withColumnRenamed("token", "col"), ["path", "col"], "left_semi")
-    texts = sql_texts.select("path", F.lower(F.col("sql")).alias("_text"))
-    pattern = F.concat(F.lit(rf"(?<![{_WORD}])\Q"), F.col("col"), F.lit(rf"\E(?![{_WORD}])"))
-    other_hits = (checks.where(~F.col("is_word")).join(texts, "path").withColumn("_pattern", pattern)
-                  .where(F.expr("_text rlike _pattern")).drop("_text", "_pattern"))
-    hits = word_hits.unionByName(other_hits)
-    found = hits.groupBy("path", "set_no").agg(F.count(F.lit(1)).alias("found"))
-    wanted = need.groupBy("set_no").agg(F.count(F.lit(1)).alias("wanted"))
-    matched = found.join(wanted, "set_no").where(F.col("found") == F.col("wanted")).select("path", "set_no")
-    return (matched.join(sets, "set_no").join(required, "columns")
-            .join(sql_texts.select("path", "model"), "path")
-            .select("path", "model", "row_no", F.size("required").cast("int").alias("score")))
+    required = rules.select("row_no", F.concat("partition", "cluster").alias("required")).where(F.size("required") > 0)
+    columns = F.array_sort(F.array_distinct(F.transform("required", lambda c: F.lower(c))))
+    sets = required.groupBy(columns.alias("columns")).agg(
+        F.collect_list(F.struct("row_no", F.size("required").cast("int").alias("score"))).alias("rules"))
+    listed = sets.select("columns", F.explode("columns").alias("col"))
+    held = written(held_columns(sql_texts, listed.select("col").distinct())
+                   .join(sql_texts.select("path", "model").distinct(), "path"), "held_columns")
+    texts = held.select("path", "model", "held", F.explode("held").alias("anchor"))
+
+    # A set with a column that no text has is left out here.
+    frequency = texts.groupBy(F.col("anchor").alias("col")).agg(F.count(F.lit(1)).alias("n"))
+    rarest = (listed.join(frequency, "col").groupBy("columns").agg(F.min(F.struct("n", "col")).alias("rarest"), F.count(F.lit(1)).alias("known"))
+              .where(F.col("known") == F.size("columns")).select("columns", F.col("rarest.col").alias("anchor"), F.col("rarest.n").alias("n")))
+    anchored = written(sets.join(rarest, "columns"), "anchored_rules")
+
+    # Texts with a common anchor are dealt to several parts, each of which gets all rules of the anchor.
+    pairs = anchored.groupBy("anchor").agg((F.max("n") * F.sum(F.size("rules") + 1)).alias("pairs"))
+    tasks = (pairs.agg(F.sum("pairs")).first()[0] or 0) // task_pairs + 1
+    parts = pairs.select("anchor", F.ceil(F.col("pairs") * 4 / task_pairs).alias("parts"))
+    dealt = texts.join(parts, "anchor").withColumn("part", F.pmod(F.xxhash64("path"), F.col("parts"))).drop("parts")
+    copied = anchored.join(parts, "anchor").select("anchor", "columns", "rules", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    met = dealt.repartition(tasks, "anchor", "part").join(copied.repartition(tasks, "anchor", "part"), ["anchor", "part"])
+    return (met.where(F.size(F.array_except("columns", "held")) == 0)
+            .select("path", "model", F.inline("rules")))
 
 
 def best_layout_rule(sql_texts: DataFrame, matches: DataFrame, rules: DataFrame) -> DataFrame:

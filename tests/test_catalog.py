@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerlake.operators import catalog as CT
 from ledgerlake.operators import layout as LY
 from ledgerlake.sources.tables import COLUMN_DOCS, MODEL_SQL, TABLE_SHEET
@@ -192,3 +194,15 @@ def test_unprotected_columns(spark):
                          {"doc_id": "b.yml", "model": "t1", "name": "b", "policy_tag": ""}])
     got = {tuple(r) for r in CT.unprotected_columns(sheet, docs).collect()}
     assert got == {("t1", "B", "red", "untagged"), ("t1", "C", "red", "undocumented"), *[("t2", c, "red", "unlisted") for c in "ABC"]}
+
+
+def test_matches_of_a_common_column_are_spread_over_tasks(spark):
+    sql = spark.range(300).select(F.format_string("m/%03d.sql", "id").alias("path"), F.format_string("t%03d", "id").alias("model"),
+                                  F.lit("select created_at from source").alias("sql"))
+    rules = spark.range(40).select(F.col("id").alias("row_no"), F.array(F.lit("created_at")).alias("partition"),
+                                   F.array().cast("array<string>").alias("cluster"))
+    matches = LY.match_layout_rules(sql, rules, task_pairs=500)
+    per_task = [r["count"] for r in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == matches.distinct().count() == 300 * 40
+    assert max(per_task) < 300 * 40 / 4
+    assert {r.status for r in LY.best_layout_rule(sql, matches, rules).collect()} == {"ambiguous"}
