@@ -117,16 +117,13 @@ def match_layout_rules(sql_texts: DataFrame, rules: DataFrame, task_pairs: int =
 
 def best_layout_rule(sql_texts: DataFrame, matches: DataFrame, rules: DataFrame) -> DataFrame:
     """Per SQL path: the single highest-scoring rule, 'ambiguous' on a tie, 'no-match' without any."""
-    best = matches.groupBy("path").agg(
-        F.max("score").alias("_top"),
-        F.max_by("row_no", "score").alias("_row"),
-    )
-    ties = matches.join(best, "path").where(F.col("score") == F.col("_top")).groupBy("path").agg(
-        F.count(F.lit(1)).alias("_n"))
-    per_path = sql_texts.select("path").join(best, "path", "left").join(ties, "path", "left")
-    status = F.when(F.col("_top").isNull(), "no-match").when(F.col("_n") > 1, "ambiguous").otherwise("ok")
+    # Matches are read once, and counted before they are shuffled.
+    scores = matches.groupBy("path", "score").agg(F.count(F.lit(1)).alias("n"), F.max("row_no").alias("row_no"))
+    best = scores.groupBy("path").agg(F.max(F.struct("score", "n", "row_no")).alias("best"))
+    per_path = sql_texts.select("path").join(best, "path", "left")
+    status = F.when(F.col("best").isNull(), "no-match").when(F.col("best.n") > 1, "ambiguous").otherwise("ok")
     chosen = per_path.select("path", status.alias("status"),
-                             F.when(status == "ok", F.col("_row")).alias("row_no"))
+                             F.when(status == "ok", F.col("best.row_no")).alias("row_no"))
     with_rule = chosen.join(rules.select(F.col("row_no"), "partition", "cluster"), "row_no", "left")
     return with_rule.select(
         "path", "status", "row_no",
