@@ -189,7 +189,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     the number of all words of the language. Overlapping occurrences count.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    stored = written(texts.mapInArrow(_blocked(block_bytes), "block long, langs array<string>, texts array<string>"), "phrase_blocks")
+    stored = written(texts.mapInArrow(_blocked(block_bytes), "block long, langs array<string>, texts array<string>"), "phrase_blocks", group_rows=1)
     size = stored.select(F.explode("texts").alias("text")).agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Of usual text, a block sends about one for three bytes.
     groups = size // (3 * GROUP_KEYS) + 1

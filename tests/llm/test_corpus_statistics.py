@@ -7,11 +7,15 @@ import math
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import collocations, resampling
+from ledgerlake.sources.sinks import written
 
 WORDS = ["a", "bo", "Cy", "naïve", "7", "x-y", "the", "of", "de", "en"]
 
@@ -98,3 +102,11 @@ def test_phrases(docs, rows, least, percent, block_bytes):
 def test_phrases_of_no_text(spark, docs):
     assert collocations.collocations(docs.limit(0)).count() == 0
     assert collocations.collocations(spark.createDataFrame([(None, None), ("", "en")], "text string, lang string"), least=1).count() == 0
+
+
+def test_stored_blocks_of_text_are_read_one_at_a_time(spark):
+    blocks = spark.range(0, 12, 1, 1).select(F.array(F.repeat(F.lit("word "), 100)).alias("texts"))
+    stored = written(blocks, "test_blocks", group_rows=2)
+    sizes = [file.metadata.row_group(g).num_rows for path in stored.inputFiles() for file in [pq.ParquetFile(urlparse(path).path)]
+             for g in range(file.num_row_groups)]
+    assert sum(sizes) == 12 and max(sizes) == 2
