@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, table_dir: str, version: int | None = None)
 def _add_version(rows: DataFrame, table_dir: str, key: str, version: int, kept: list[str]) -> DataFrame:
     """Write ``rows`` in ranges of ``key`` and commit a version of these files and the ``kept`` ones."""
     spark, data = rows.sparkSession, f"{table_dir}/data/{uuid.uuid4().hex}"
-    rows.repartitionByRange(key).sortWithinPartitions(key).write.parquet(data)
+    rows.repartitionByRange(key).sortWithinPartitions(key).write.option("compression", "zstd").parquet(data)
     files = [*kept, *spark.read.parquet(data).inputFiles()]
     write_version(spark.createDataFrame([(f,) for f in files], "file string").coalesce(1), f"{table_dir}/files", version)
     return read_table(spark, table_dir, version)

@@ -120,3 +120,18 @@ def test_layout_of_an_empty_table_and_of_days_without_a_count(spark):
     nothing = rows.select("at").where("false")
     assert laid_out(rows.where("false"), None, ["at"], nothing).count() == 0
     assert laid_out(rows, None, ["at"], nothing).count() == 5
+
+
+def test_written_tables_are_compressed_with_zstd(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from ledgerlake.sources.filetable import create_table
+    from ledgerlake.sources.sinks import write_layout, write_table
+
+    rows = spark.range(100).withColumnRenamed("id", "txn_key")
+    write_table(rows, f"{tmp_path}/plain")
+    write_layout(rows, f"{tmp_path}/laid_out", None, ["txn_key"])
+    create_table(spark.read.parquet(f"{tmp_path}/plain"), f"{tmp_path}/keyed", "txn_key")
+    for folder in ("plain", "laid_out", "keyed/data"):
+        files = list((tmp_path / folder).rglob("*.parquet"))
+        assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_rows} == {"ZSTD"}
