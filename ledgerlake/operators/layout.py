@@ -84,15 +84,37 @@ def held_columns(sql_texts: DataFrame, columns: DataFrame) -> DataFrame:
     return words.unionByName(others).groupBy("path").agg(F.collect_set("col").alias("held"))
 
 
+def _rule_sets(rules: DataFrame) -> DataFrame:
+    """(columns, row_no, score): the distinct lower-cased columns each rule requires; the score counts repeats."""
+    required = rules.select("row_no", F.concat("partition", "cluster").alias("required")).where(F.size("required") > 0)
+    columns = F.array_sort(F.array_distinct(F.transform("required", lambda c: F.lower(c))))
+    return required.select(columns.alias("columns"), "row_no", F.size("required").cast("int").alias("score"))
+
+
 def match_layout_rules(sql_texts: DataFrame, rules: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """(path, model, row_no, score) for every rule all of whose columns occur in the text.
 
     Rules that list the same columns, in any order or case, are matched as one set.
     """
-    required = rules.select("row_no", F.concat("partition", "cluster").alias("required")).where(F.size("required") > 0)
-    columns = F.array_sort(F.array_distinct(F.transform("required", lambda c: F.lower(c))))
-    sets = required.groupBy(columns.alias("columns")).agg(
-        F.collect_list(F.struct("row_no", F.size("required").cast("int").alias("score"))).alias("rules"))
+    sets = _rule_sets(rules).groupBy("columns").agg(F.collect_list(F.struct("row_no", "score")).alias("rules"))
+    return _matched_sets(sql_texts, sets, task_pairs)
+
+
+def top_layout_matches(sql_texts: DataFrame, rules: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
+    """(path, model, row_no, score, n): what :func:`best_layout_rule` needs of the matches, without listing them all.
+
+    A text that matches a rule matches every rule with the same columns. Of
+    these only the highest score can win, so they count as one match of ``n``
+    rules, of which ``row_no`` is the last. Rules that repeat columns of others
+    add no matches.
+    """
+    scores = _rule_sets(rules).groupBy("columns", "score").agg(F.count(F.lit(1)).alias("n"), F.max("row_no").alias("row_no"))
+    sets = scores.groupBy("columns").agg(F.max(F.struct("score", "n", "row_no")).alias("top"))
+    return _matched_sets(sql_texts, sets.select("columns", F.array(F.struct("top.row_no", "top.score", "top.n")).alias("rules")), task_pairs)
+
+
+def _matched_sets(sql_texts: DataFrame, sets: DataFrame, task_pairs: int) -> DataFrame:
+    """path, model and the fields of ``rules`` for each set of ``columns`` that occurs in a text."""
     listed = sets.select("columns", F.explode("columns").alias("col"))
     held = written(held_columns(sql_texts, listed.select("col").distinct())
                    .join(sql_texts.select("path", "model").distinct(), "path"), "held_columns")
@@ -116,9 +138,13 @@ def match_layout_rules(sql_texts: DataFrame, rules: DataFrame, task_pairs: int =
 
 
 def best_layout_rule(sql_texts: DataFrame, matches: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per SQL path: the single highest-scoring rule, 'ambiguous' on a tie, 'no-match' without any."""
+    """Per SQL path: the single highest-scoring rule, 'ambiguous' on a tie, 'no-match' without any.
+
+    ``matches`` come from :func:`match_layout_rules` or, in fewer rows, from :func:`top_layout_matches`.
+    """
     # Matches are read once, and counted before they are shuffled.
-    scores = matches.groupBy("path", "score").agg(F.count(F.lit(1)).alias("n"), F.max("row_no").alias("row_no"))
+    number = F.sum("n") if "n" in matches.columns else F.count(F.lit(1))
+    scores = matches.groupBy("path", "score").agg(number.alias("n"), F.max("row_no").alias("row_no"))
     best = scores.groupBy("path").agg(F.max(F.struct("score", "n", "row_no")).alias("best"))
     per_path = sql_texts.select("path").join(best, "path", "left")
     status = F.when(F.col("best").isNull(), "no-match").when(F.col("best.n") > 1, "ambiguous").otherwise("ok")
@@ -158,7 +184,7 @@ def plan_layout(models: DataFrame, sql_texts: DataFrame, rules: DataFrame) -> Da
     updated. Only settings the config block lacks are listed.
     """
     files = lookup_model_sql(models, sql_texts)
-    best = best_layout_rule(sql_texts, match_layout_rules(sql_texts, rules), rules)
+    best = best_layout_rule(sql_texts, top_layout_matches(sql_texts, rules), rules)
     joined = files.join(best, "path", "left")
     has_config = F.col("sql").rlike(_CONFIG)
     block = F.regexp_extract(F.col("sql"), _CONFIG, 1)

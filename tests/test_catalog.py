@@ -206,3 +206,16 @@ def test_matches_of_a_common_column_are_spread_over_tasks(spark):
     assert sum(per_task) == matches.distinct().count() == 300 * 40
     assert max(per_task) < 300 * 40 / 4
     assert {r.status for r in LY.best_layout_rule(sql, matches, rules).collect()} == {"ambiguous"}
+
+
+def test_rules_with_equal_columns_add_no_matches_to_the_best_rule(spark):
+    sql = spark.range(50).select(F.format_string("m/%03d.sql", "id").alias("path"), F.format_string("t%03d", "id").alias("model"),
+                                 F.when(F.col("id") % 2 == 0, "select created_at, id from source").otherwise("select id from source").alias("sql"))
+    rules = spark.createDataFrame(
+        [(i, ["ID"], []) for i in range(40)] + [(40, ["created_at"], ["id"]), (41, ["id"], ["created_at", "ID"]), (42, ["Created_At"], ["id"])],
+        "row_no long, partition array<string>, cluster array<string>")
+    few, every = LY.top_layout_matches(sql, rules), LY.match_layout_rules(sql, rules)
+    assert every.count() == 50 * 40 + 25 * 3 and few.count() == 50 + 25
+    best = {tuple(r)[:3] for r in LY.best_layout_rule(sql, few, rules).collect()}
+    assert best == {tuple(r)[:3] for r in LY.best_layout_rule(sql, every, rules).collect()}
+    assert {r[1:] for r in best} == {("ok", 41), ("ambiguous", None)}
