@@ -135,3 +135,52 @@ def test_written_tables_are_compressed_with_zstd(spark, tmp_path):
     for folder in ("plain", "laid_out", "keyed/data"):
         files = list((tmp_path / folder).rglob("*.parquet"))
         assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_rows} == {"ZSTD"}
+
+
+def _own_tables(spark):
+    """60 transactions over 30 days, some without a time, loaded twice a day; every third has two categories."""
+    from helpers import raw_rows
+    from ledgerlake.sources.tables import SCHEMAS
+
+    day = dt.timedelta(days=1)
+    start = dt.datetime(2025, 3, 1, 9)
+    raw = raw_rows(spark, [{"txn_key": i % 50, "transaction_id": i % 50, "booking_date_time": None if i % 7 == 0 else start + day * (i % 30),
+                            "transaction_loaded_at": start + day * i, "event_json": "{}"} for i in range(60)])
+    t = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    t["txn_categories"] = spark.createDataFrame([(i, c) for i in range(0, 50, 3) for c in ("food", "travel")], SCHEMAS["txn_categories"])
+    return t | {"wallet_txns": raw}
+
+
+def test_wide_cleared_rows_are_shuffled_once_for_lookups_and_files(spark, tmp_path):
+    from conftest import rows_of
+    from ledgerlake.plans.common import cleared_times, materialize
+    from ledgerlake.sources.sinks import file_dealer
+
+    t = _own_tables(spark)
+    ledger = materialize(build_ledger(t["wallet_txns"], t["txn_types"], t["accounts"], AS_OF), str(tmp_path / "ledger"))
+    dealt = build_cleared(ledger, ledger, t, AS_OF, deal=file_dealer(cleared_times(ledger), rows_per_file=10))
+    assert rows_of(dealt) == rows_of(build_cleared(ledger, ledger, t, AS_OF)) and dealt.where("category = 'travel'").count() == 17
+    fields = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(dealt.sortWithinPartitions("transaction_at")._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", fields)
+    assert sum(") Exchange" in node.split("\n")[0] and "event_json#" in node for node in plan.split("\n\n")) == 1
+
+
+def test_refreshed_cleared_table_equals_an_upsert_by_key(spark, tmp_path):
+    from conftest import rows_of
+    from ledgerlake.operators import incremental as INC
+    from ledgerlake.operators.cleared import CLEARED_KEY
+    from ledgerlake.plans.cleared_jobs import refresh_cleared
+    from ledgerlake.plans.common import materialize, write_cleared
+
+    t, split = _own_tables(spark), dt.datetime(2025, 4, 15)
+    first, second = (materialize(build_ledger(raw, t["txn_types"], t["accounts"], AS_OF), str(tmp_path / name)) for name, raw in (
+        ("first", t["wallet_txns"].where(t["wallet_txns"]["transaction_loaded_at"] <= split)), ("second", t["wallet_txns"])))
+    target = write_cleared(first, t, str(tmp_path / "target"), split)
+    batch = build_cleared(new_rows(second, target, "transaction_loaded_at", "loaded_at"), second, t, AS_OF)
+    expected = rows_of(INC.upsert(target, batch, CLEARED_KEY))
+    assert rows_of(refresh_cleared(spark, t, second, target, str(tmp_path / "refreshed"), AS_OF)) == expected
+    assert len({r[0] for r in expected}) == 50
