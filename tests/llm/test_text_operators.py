@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerlake.llm import decontaminate, language_model, licenses, mixing, quality, repeats, shingle_join
+from ledgerlake.llm.tables import written
 
 WORDS = [a + b for a in "ka mo ti re su la".split() for b in "ba no li ter sha dum".split()]
 
@@ -75,6 +76,20 @@ def test_repeats(docs, rows, monkeypatch, tile_bytes, length):
     assert all(sum(s.end - s.first for s in r.removed_spans) == len(texts[r.doc_id]) - len(want[r.doc_id]) for r in got)
 
 
+def test_copies_with_equal_surroundings_are_not_compared(spark, monkeypatch):
+    """What stands in the same text every time repeats as a whole, so only the edges of a common passage are looked into."""
+    rng = random.Random(4)
+    make = lambda n: " ".join(rng.choice(WORDS) + str(rng.randrange(1000)) for _ in range(n))
+    passage, seen = make(600), {}
+    keep = lambda df, job, *rest: seen.setdefault(job, written(df, job, *rest))
+    monkeypatch.setattr(repeats, "written", keep)
+    texts = [f"{make(9)}{c}|{passage}|{c}{make(9)}" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+    got = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length=250).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == {i: t.replace(f"|{passage}|", "") for i, t in enumerate(texts)}
+    compared = seen["repeat_candidates"].join(seen["repeat_kind_runs"], ["anchor", "digest"]).count()
+    assert 0 < compared <= 4 * len(texts) < seen["repeat_candidates"].count()
+
+
 def test_corpus_loses_passages_of_few_words(spark):
     rng = random.Random(12)
     make = lambda n: " ".join(rng.choice(WORDS) for _ in range(n))
